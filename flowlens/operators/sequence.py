@@ -241,34 +241,35 @@ def segment_rows(
     df: DataFrame,
     keys: list[str],
     order: list[str],
-    ts_ms: Column,
-    gap_ms: int,
+    time: Column,
+    gap: int,
     run_rows: int | None = None,
 ) -> DataFrame:
     """Number each key's activity segments and the rows within them.
 
-    A key's first row opens segment 1; a row at least ``gap_ms`` after the key's previous
-    row opens the next one (expiring keyed state: state is gone once the gap reaches the
-    time-to-live).  Adds ``segment`` and ``pos`` (1-based position within the segment).
+    A key's first row opens segment 1; a row whose ``time`` is at least ``gap`` after the
+    key's previous row opens the next one (expiring keyed state: state is gone once the
+    gap reaches the time-to-live).  ``time`` is numeric, in the same unit as ``gap``.
+    Adds ``segment`` and ``pos`` (1-based position within the segment).
+
+    Rows are numbered first and the number breaks every later tie, so identical copies
+    of a row land in a consistent order across the scans.
     """
-    base = df.withColumn("_t", ts_ms.cast("long"))
-    prev = with_neighbors(base, keys, order, {"_prev_t": ("_t", -1)}, run_rows)
+    base = row_index(df.withColumn("_t", time.cast("long")), keys, order, "_idx", run_rows)
+    order2 = order + ["_idx"]
+    prev = with_neighbors(base, keys, order2, {"_prev_t": ("_t", -1)}, run_rows)
     flagged = prev.withColumn(
         "_start",
-        (F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") >= F.lit(gap_ms))).cast("int"),
-    )
-    numbered = prefix_agg(
-        flagged,
-        keys,
-        order,
-        {"segment": ("sum", F.col("_start")), "_idx": ("count", F.lit(1))},
-        run_rows=run_rows,
+        (F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") >= F.lit(gap))).cast("int"),
     )
     started = prefix_agg(
-        numbered,
+        flagged,
         keys,
-        order,
-        {"_seg_first": ("max", F.when(F.col("_start") == 1, F.col("_idx")))},
+        order2,
+        {
+            "segment": ("sum", F.col("_start")),
+            "_seg_first": ("max", F.when(F.col("_start") == 1, F.col("_idx"))),
+        },
         run_rows=run_rows,
     )
     return (
