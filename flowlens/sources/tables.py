@@ -14,14 +14,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a Parquet folder as a stream, with the schema taken from the files at start.
+def stream_folder(
+    spark: SparkSession, path: str, file_filter: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Read a folder of Parquet files as a stream, with the schema taken from the files at start.
 
     Run it with ``trigger(availableNow=True)`` to get a stream that stops by itself at
     the end of its input; files added later are picked up by the next run.
     """
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream
+    if file_filter:
+        reader = reader.option("pathGlobFilter", file_filter)
+    schema = (spark.read.option("pathGlobFilter", file_filter) if file_filter else spark.read).parquet(path).schema
+    reader = reader.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` of a data folder as a stream that ends with its input."""
+    return stream_folder(spark, data_dir, f"{name}.parquet", max_files_per_trigger)
