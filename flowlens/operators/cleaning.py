@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flowlens.functions.json import compact_json, integer_text
 
@@ -33,18 +32,28 @@ def click_prefilter(payload: Column) -> Column:
 
 
 def parse_object(df: DataFrame, payload: str, names: list[str]) -> DataFrame:
-    """Add ``_obj``: the named fields as text plus ``_corrupt``, set for text that is not an object."""
-    schema = T.StructType(
-        [T.StructField(n, T.StringType()) for n in names] + [T.StructField("_corrupt", T.StringType())]
-    )
-    parsed = F.from_json(
-        F.col(payload), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-    )
-    return df.withColumn("_obj", parsed)
+    """Add ``_obj``: the named top-level fields as text, and ``_obj._valid``.
+
+    Fields come from one streaming ``json_tuple`` pass (a string gives its characters,
+    any other value its JSON text, null or missing gives null).  ``json_tuple`` yields
+    all nulls for malformed text, so only rows whose fields are all null are parsed a
+    second time to tell a malformed line from an object without those fields.
+    """
+    fields = [f"_f{i}" for i in range(len(names))]
+    out = df.select("*", F.json_tuple(F.col(payload), *names).alias(*fields))
+    all_null = None
+    for f in fields:
+        all_null = F.col(f).isNull() if all_null is None else all_null & F.col(f).isNull()
+    valid = F.when(F.col(payload).isNull(), F.lit(False)).when(
+        all_null, F.coalesce(F.json_object_keys(F.col(payload)).isNotNull(), F.lit(False))
+    ).otherwise(F.lit(True))
+    obj = F.struct(*[F.col(f).alias(n) for f, n in zip(fields, names)], valid.alias("_valid"))
+    return out.withColumn("_obj", obj).drop(*fields)
 
 
 def is_object(payload: str) -> Column:
-    return F.col(payload).isNotNull() & F.col("_obj._corrupt").isNull() & F.col("_obj").isNotNull()
+    """True for rows whose payload parsed as a JSON object (see ``parse_object``)."""
+    return F.col("_obj._valid")
 
 
 def non_empty(c: Column) -> Column:

@@ -7,6 +7,7 @@ used by the test suite as an independent reference.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,14 +22,14 @@ from flowlens.operators.distinct import (
     visitor,
 )
 from flowlens.operators.sequence import with_neighbors
-from flowlens.sources.tables import read_table
+from flowlens.sources.tables import read_table, spread
 from flowlens.sources.topic import decode_records, dedupe_records
 
 TICK_MS = 20_000
 
 
 def cleaned_clicks(spark: SparkSession, data_dir: str, strict: bool = False) -> Cleaned:
-    raw = read_table(spark, data_dir, "action_log")
+    raw = spread(read_table(spark, data_dir, "action_log"))
     return clean_clicks(raw, strict=strict, extra=("broker_ts",))
 
 
@@ -158,8 +159,10 @@ def consecutive_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("user_id").isNotNull() & F.col("ts_ms").isNotNull()
     )
     order = ["ts_ms", "kafka_partition", "kafka_offset"]
+    # The narrow parsed rows are kept so the hot-key statistics pass does not re-parse JSON.
+    narrow = rows.select("user_id", "action", *order).persist(StorageLevel.MEMORY_AND_DISK)
     paired = with_neighbors(
-        rows.select("user_id", "action", *order),
+        narrow,
         ["user_id"],
         order,
         {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from flowlens.operators.cleaning import is_object, parse_object
 from flowlens.operators.distinct import count_bitmaps, hll_merge_estimate, hll_sketches, id_bitmaps
 from flowlens.operators.sequence import prefix_agg, row_index
 from flowlens.operators.windows import expand_panes, money, ms_pane_start_us, pane_start_us, top_n
-from flowlens.sources.tables import read_table
+from flowlens.sources.tables import read_table, spread
 
 ORDER_FIELDS = ["userId", "itemId", "citeName", "price", "timeStamp"]
 WINDOW_US = 600 * 1_000_000
@@ -23,7 +24,7 @@ CHAIN_BUCKET_MS = 20_000
 
 
 def parsed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_table(spark, data_dir, "order_feed")
+    raw = spread(read_table(spark, data_dir, "order_feed"))
     return parse_object(raw, "payload", ORDER_FIELDS)
 
 
@@ -171,6 +172,8 @@ def first_seen_items_bloom(
         F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
     )
     order = ["ts_ms", "kafka_partition", "kafka_offset"]
+    # The narrow parsed rows are kept so the hot-key statistics pass does not re-parse JSON.
+    orders = orders.select("user_id", "item_id", *order).persist(StorageLevel.MEMORY_AND_DISK)
     numbered = row_index(orders, ["user_id"], order, "_idx")
     firsts = numbered.groupBy("user_id", "item_id").agg(F.min("_idx").alias("_idx"))
     positions = F.array(*[F.pmod(F.xxhash64(F.lit(j), F.col("item_id")), F.lit(bits)) for j in range(hashes)])

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from flowlens.config import run_dir
 from flowlens.functions.text import ASCII_SPACE, NON_WORD_RUN, java_split, lower_words
-from flowlens.sources.tables import read_table
+from flowlens.sources.tables import read_table, spread
 
 WORD_WINDOW = "5 seconds"
 WORD_SLIDE = "1 second"
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines")
+    return spread(read_table(spark, data_dir, "text_lines"))
 
 
 def count_words(lines: DataFrame, line: str = "line") -> DataFrame:

@@ -35,3 +35,18 @@ def stream_folder(
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of a data folder as a stream that ends with its input."""
     return stream_folder(spark, data_dir, f"{name}.parquet", max_files_per_trigger)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when its scan yields fewer splits than cores.
+
+    Large inputs already arrive as many splits and pass through unchanged; a small
+    file with one row group would otherwise run a CPU-heavy step (JSON parsing,
+    tokenizing) in a single task.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
