@@ -26,12 +26,17 @@ def parse_city_orders(raw: DataFrame) -> DataFrame:
     )
 
 
-def city_order_rejects(raw: DataFrame) -> DataFrame:
+def reject_city_orders(raw: DataFrame) -> DataFrame:
     """Payloads that do not parse as JSON objects, null payloads included."""
     parsed = parse_object(raw, "payload", CITY_ORDER_FIELDS)
     return parsed.where(~is_object("payload")).select("kafka_offset", "payload")
 
 
+def city_order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reject output of the city-order enrichment jobs."""
+    return reject_city_orders(read_table(spark, data_dir, "city_orders"))
+
+
 def city_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per city id: the version with the latest ``updated_at``."""
     return current_dimension(read_table(spark, data_dir, "city_info"), "city_id", "city_name", "updated_at")
@@ -85,3 +90,8 @@ SELECT strftime(broker_ts AT TIME ZONE 'UTC' + INTERVAL 8 HOUR, '%Y-%m-%d') AS d
 FROM enriched GROUP BY 1, 2
 """
 )
+
+CITY_ORDER_REJECTS_SQL = """
+SELECT kafka_offset, payload FROM city_orders
+WHERE payload IS NULL OR NOT CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
+"""

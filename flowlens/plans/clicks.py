@@ -311,3 +311,9 @@ SELECT user_id, ts_ms AS first_ts_ms, next_ts AS second_ts_ms,
 FROM ordered WHERE action = 'CLICK' AND next_action = 'CLICK'
 """
 )
+
+CLEAN_CLICK_LOG_REJECTS_SQL = """
+SELECT kafka_partition, kafka_offset, payload FROM action_log
+WHERE payload IS NOT NULL AND contains(payload, 'CLICK') AND starts_with(payload, '{') AND ends_with(payload, '}')
+  AND NOT CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
+"""

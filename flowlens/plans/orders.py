@@ -322,3 +322,8 @@ SELECT kafka_partition, kafka_offset, user_id, item_id,
 FROM n
 """
 )
+
+ORDER_RECORDS_REJECTS_SQL = """
+SELECT kafka_partition, kafka_offset, payload FROM order_feed
+WHERE payload IS NULL OR NOT CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
+"""

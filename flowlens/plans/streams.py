@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.config import run_dir
 from flowlens.operators.enrich import KeyedLookup, SnapshotLookup
-from flowlens.plans.cities import city_dimension, city_order_rejects, parse_city_orders
+from flowlens.plans.cities import city_dimension, parse_city_orders, reject_city_orders
 from flowlens.plans.clicks import pv_uv_daily
 from flowlens.sinks.table import write_result
 from flowlens.sources.tables import read_table, stream_table
@@ -90,7 +90,7 @@ def city_order_keyed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_order_stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reject output of the enrichment streams: payloads that are not JSON objects."""
-    return city_order_rejects(read_table(spark, data_dir, "city_orders"))
+    return reject_city_orders(read_table(spark, data_dir, "city_orders"))
 
 
 SCAN_BOUNDED_SQL = "SELECT log_offset, user_id, status, ts_ms FROM login_events"

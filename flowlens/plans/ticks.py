@@ -123,3 +123,9 @@ FROM m WHERE NOT late GROUP BY key, ws
 )
 
 LATE_TICK_ROWS_SQL = _WATERMARKED + "SELECT line_no, key, ms, wm AS watermark_ms FROM m WHERE late"
+
+TICK_LINE_REJECTS_SQL = """
+SELECT line_no, line FROM tick_lines
+WHERE NOT coalesce(strpos(line, ',') > 0 AND regexp_full_match(split_part(line, ',', 2), '-?[0-9]+')
+                   AND try_cast(split_part(line, ',', 2) AS BIGINT) IS NOT NULL, false)
+"""

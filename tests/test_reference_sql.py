@@ -7,7 +7,7 @@ from tests.oracle import assert_same
 
 JOBS = {
     clicks: [
-        "clean_click_log", "clean_click_log_strict", "dedupe_redelivered", "kafka_record_decode",
+        "clean_click_log", "clean_click_log_strict", "clean_click_log_rejects", "dedupe_redelivered", "kafka_record_decode",
         "click_counts_per_key", "consecutive_clicks", "pv_uv_daily", "pv_uv_hourly", "pv_uv_daily_numeric",
         "pv_uv_early_firing",
     ],
@@ -17,7 +17,7 @@ JOBS = {
         "keyed_daily_totals",
     ],
     orders: [
-        "order_records", "top_spenders_live", "top_orders_per_window", "sliding_spend_per_user",
+        "order_records", "order_records_rejects", "top_spenders_live", "top_orders_per_window", "sliding_spend_per_user",
         "chained_window_totals", "distinct_buyers_exact", "daily_top_items",
     ],
     events: [
@@ -25,9 +25,9 @@ JOBS = {
         "txn_burst_alerts", "txn_burst_matches",
     ],
     text: ["word_count", "word_count_sql", "sliding_word_count", "observe_row_count"],
-    ticks: ["parse_tick_lines", "tick_min_per_window", "late_tick_rows"],
+    ticks: ["parse_tick_lines", "tick_min_per_window", "late_tick_rows", "tick_line_rejects"],
     items: ["route_split_select", "item_name_join", "sql_over_view"],
-    cities: ["city_order_lookup", "city_orders_per_day"],
+    cities: ["city_order_lookup", "city_orders_per_day", "city_order_rejects"],
     streams: ["scan_bounded"],
 }
 
