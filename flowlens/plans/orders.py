@@ -41,6 +41,11 @@ def _typed(df: DataFrame) -> DataFrame:
     )
 
 
+def typed_orders(raw: DataFrame) -> DataFrame:
+    """Raw order-topic rows (table or stream) as typed order records with arrival time."""
+    return _typed(parse_object(raw, "payload", ORDER_FIELDS))
+
+
 def order_records_with_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return _typed(parsed_orders(spark, data_dir))
 

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from flowlens.config import run_dir
 from flowlens.functions.text import ASCII_SPACE, NON_WORD_RUN, java_split, lower_words
+from flowlens.operators.windows import expand_panes, pane_start_us
 from flowlens.sources.tables import read_table, spread
 
 WORD_WINDOW = "5 seconds"
 WORD_SLIDE = "1 second"
+WINDOW_US = 5_000_000
+SLIDE_US = 1_000_000
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,16 +47,23 @@ def word_count_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_words(lines: DataFrame, time: str, line: str = "line") -> DataFrame:
     """Words split at single ASCII whitespace, counted per 5 s window sliding every 1 s.
 
-    The same plan runs on a table and on a stream (add a watermark on ``time`` for an
-    append-mode stream).
+    On a table, words are first counted per word and 1 s pane, and only those counts
+    fan out to the five windows of each pane.  On a stream (add a watermark on ``time``
+    for append mode) the single windowed aggregation Spark supports is used.
     """
     words = lines.select(F.col(time), F.explode(java_split(F.col(line), ASCII_SPACE)).alias("word"))
-    counted = words.groupBy(F.window(time, WORD_WINDOW, WORD_SLIDE).alias("w"), "word").agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    return counted.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"
+    if lines.isStreaming:
+        counted = words.groupBy(F.window(time, WORD_WINDOW, WORD_SLIDE).alias("w"), "word").agg(
+            F.count(F.lit(1)).alias("count")
+        )
+        return counted.select(
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"
+        )
+    panes = words.groupBy("word", pane_start_us(F.col(time), SLIDE_US).alias("_pane")).agg(
+        F.count(F.lit(1)).alias("_n")
     )
+    windows = expand_panes(panes, "_pane", WINDOW_US, SLIDE_US)
+    return windows.groupBy("window_start", "window_end", "word").agg(F.sum("_n").cast("long").alias("count"))
 
 
 def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
