@@ -83,6 +83,19 @@ def pv_uv_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_views_visitors(_dated_clicks(spark, data_dir), ["day"], F.col("user_id"))
 
 
+def pv_uv_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and exact visitors over the whole cleaned click log (one global window).
+
+    Visitors are first de-duplicated per day, then across days: the per-day states are
+    what a long-running job would keep and merge.
+    """
+    rows = _dated_clicks(spark, data_dir).withColumn("_v", visitor(F.col("user_id")))
+    daily = rows.groupBy("day", "_v").agg(F.count(F.lit(1)).alias("_pv"))
+    return daily.agg(
+        F.sum("_pv").cast("long").alias("pv"), F.count_distinct("_v").alias("uv")
+    )
+
+
 def pv_uv_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views and exact unique visitors per one-hour event-time window."""
     rows = cleaned_clicks(spark, data_dir).rows.where(F.col("ts_ms").isNotNull())
@@ -250,6 +263,15 @@ FROM clicks WHERE ts_ms IS NOT NULL GROUP BY 1
 """
 )
 
+PV_UV_TOTAL_SQL = (
+    "WITH "
+    + CLEAN_CLICKS_CTE
+    + """
+SELECT count(*) AS pv, count(DISTINCT CASE WHEN user_id <> '' THEN user_id END) AS uv
+FROM clicks WHERE ts_ms IS NOT NULL
+"""
+)
+
 PV_UV_HOURLY_SQL = (
     "WITH "
     + CLEAN_CLICKS_CTE

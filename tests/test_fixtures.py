@@ -254,3 +254,12 @@ def test_prefix_sum_split_equals_sequential(spark):
                 best = v if best is None else max(best, v)
             expected[(k, t)] = (total, best, 3)
     assert {(r["k"], r["t"]): (r["s"], r["m"], r["f"]) for r in got.collect()} == expected
+
+
+def test_salted_counts_equal_plain_counts(spark):
+    from flowlens.operators.aggregates import salted_counts
+
+    rows = [("hot", i) for i in range(500)] + [("cold", i) for i in range(3)] + [("hot", 1)]
+    df = spark.createDataFrame(rows, "k string, offset long")
+    got = {r["k"]: r["records"] for r in salted_counts(df, "k", ["offset"], buckets=7).collect()}
+    assert got == {"hot": 501, "cold": 3}

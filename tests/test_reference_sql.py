@@ -8,7 +8,7 @@ from tests.oracle import assert_same
 JOBS = {
     clicks: [
         "clean_click_log", "clean_click_log_strict", "clean_click_log_rejects", "dedupe_redelivered", "kafka_record_decode",
-        "click_counts_per_key", "consecutive_clicks", "pv_uv_daily", "pv_uv_hourly", "pv_uv_daily_numeric",
+        "click_counts_per_key", "consecutive_clicks", "pv_uv_daily", "pv_uv_hourly", "pv_uv_total", "pv_uv_daily_numeric",
         "pv_uv_early_firing",
     ],
     keyed: [
