@@ -38,17 +38,17 @@ KV = "seq long, key int, tag int, value int, event_ts timestamp"
 
 
 def test_word_count_lower_cases(spark, tables):
-    lines = ["Flink Spark Storm", "Flink Flink Flink", "Spark Spark Spark", "Storm Storm Storm"]
+    lines = ["Alpha Beta Gamma", "Alpha Alpha Alpha", "Beta Beta Beta", "Gamma Gamma Gamma"]
     d = tables(text_lines=([(i, ts(i), line) for i, line in enumerate(lines)], "line_no long, received_at timestamp, line string"))
     got = {r["word"]: r["count"] for r in text.word_count(spark, d).collect()}
-    assert got == {"flink": 4, "spark": 4, "storm": 4}
+    assert got == {"alpha": 4, "beta": 4, "gamma": 4}
 
 
 def test_word_count_sql_keeps_case_and_java_split_edges(spark, tables):
-    lines = ["hello flink hello lagou", "", "  ,, ", ",lead", "trail,,"]
+    lines = ["hello alpha hello Beta", "", "  ,, ", ",lead", "trail,,"]
     d = tables(text_lines=([(i, ts(i), line) for i, line in enumerate(lines)], "line_no long, received_at timestamp, line string"))
     got = {r["word"]: r["frequency"] for r in text.word_count_sql(spark, d).collect()}
-    assert got == {"hello": 2, "flink": 1, "lagou": 1, "": 2, "lead": 1, "trail": 1}
+    assert got == {"hello": 2, "alpha": 1, "Beta": 1, "": 2, "lead": 1, "trail": 1}
 
 
 def test_running_sum_and_max_keep_key(spark, tables):
