@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Persist ``side``, count it, and mark it for broadcast when it has at most ``max_rows``."""
+def broadcast_if_small(side: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Persist ``side``, count it, and mark it for broadcast when it has at most ``max_rows``
+
+    (default ``BROADCAST_MAX_ROWS``); a larger side is returned for a shuffle join.
+    """
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     side = side.persist()
-    return F.broadcast(side) if side.count() <= max_rows else side
+    return F.broadcast(side) if side.count() <= limit else side
 
 
 def attach_per_key(df: DataFrame, per_key: DataFrame, keys: list[str], how: str = "left") -> DataFrame:

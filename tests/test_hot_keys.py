@@ -47,3 +47,20 @@ def test_hot_key_plan_partitions_by_run(spark, sf001, tiny_runs):
     with contextlib.redirect_stdout(buffer):
         keyed.running_sum(spark, sf001).explain()
     assert "hashpartitioning(key#" in buffer.getvalue() and "_run#" in buffer.getvalue()
+
+
+def test_many_hot_keys_are_shuffle_joined(spark, sf001, tiny_runs, monkeypatch):
+    from flowlens.operators import sequence
+
+    monkeypatch.setattr(sequence, "BROADCAST_HOT_KEYS", 0)
+    assert_same(keyed.running_sum(spark, sf001), sf001, keyed.RUNNING_SUM_SQL)
+    assert_same(events.pay_order_status(spark, sf001), sf001, events.PAY_ORDER_STATUS_SQL)
+
+
+def test_large_dimensions_are_shuffle_joined(spark, sf001, monkeypatch):
+    from flowlens.operators import joins
+    from flowlens.plans import cities
+
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    assert_same(cities.city_order_lookup(spark, sf001), sf001, cities.CITY_ORDER_LOOKUP_SQL)
+    assert_same(keyed.timer_flush_sum(spark, sf001), sf001, keyed.TIMER_FLUSH_SUM_SQL)
