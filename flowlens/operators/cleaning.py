@@ -77,6 +77,17 @@ def clean_clicks(
     ``clean_json`` (keys action, timestamp, user_id; nulls left out), then ``extra``.
     """
     pre = parse_object(raw.where(click_prefilter(F.col(payload))), payload, CLICK_FIELDS)
+    return split_parsed(pre, strict, payload, carry, extra)
+
+
+def split_parsed(
+    pre: DataFrame,
+    strict: bool = False,
+    payload: str = "payload",
+    carry: tuple[str, ...] = ("kafka_partition", "kafka_offset"),
+    extra: tuple[str, ...] = (),
+) -> Cleaned:
+    """Kept rows and rejects of pre-filtered lines already parsed by ``parse_object``."""
     ok = is_object(payload)
     rejects = pre.where(~ok).select(*carry, F.col(payload).alias("payload"))
     user, action = F.col("_obj.user_id"), F.col("_obj.action")

@@ -6,27 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flowlens.operators.cleaning import clean_clicks, click_prefilter, is_object, parse_object, CLICK_FIELDS
+from flowlens.operators.cleaning import CLICK_FIELDS, click_prefilter, parse_object, split_parsed
 from flowlens.streaming.run import fan_out, overwrite_batch
 
 
 def start_click_cleaner(raw_stream: DataFrame, rows_path: str, rejects_path: str, checkpoint: str) -> DataStreamWriter:
     """Clean a raw click stream into two replay-safe outputs.
 
-    Each micro-batch is split once into kept rows and rejects; both are written to a
-    per-batch folder that a replayed batch overwrites.  With the checkpoint, a stopped
+    Each micro-batch is parsed once (the batch is persisted by ``fan_out``) and split
+    into kept rows and rejects; both are written to a per-batch folder that a replayed
+    batch overwrites.  With the checkpoint, a stopped
     query restarts after its last committed batch, so nothing is lost or written twice.
     """
-    tagged = parse_object(raw_stream.where(click_prefilter(F.col("payload"))), "payload", CLICK_FIELDS)
-    tagged = tagged.withColumn("_reject", ~is_object("payload")).drop("_obj")
+    parsed = parse_object(raw_stream.where(click_prefilter(F.col("payload"))), "payload", CLICK_FIELDS)
 
     def write_rows(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch(rows_path)(clean_clicks(batch.where(~F.col("_reject"))).rows, batch_id)
+        overwrite_batch(rows_path)(split_parsed(batch).rows, batch_id)
 
     def write_rejects(batch: DataFrame, batch_id: int) -> None:
-        rejects = batch.where(F.col("_reject")).select("kafka_partition", "kafka_offset", "payload")
-        overwrite_batch(rejects_path)(rejects, batch_id)
+        overwrite_batch(rejects_path)(split_parsed(batch).rejects, batch_id)
 
-    return tagged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+    return parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         fan_out(write_rows, write_rejects)
     )
