@@ -84,3 +84,21 @@ WHERE a.id % 2 = 0 AND b.id % 2 <> 0
 """
 
 SQL_OVER_VIEW_SQL = "SELECT name, count(*) AS items, min(id) AS min_id FROM item_feed GROUP BY name"
+
+
+STREAM_JOIN_QUERY = """
+SELECT a.seq AS a_seq, a.name AS aname, a.id AS aid, b.seq AS b_seq, b.name AS bname, b.id AS bid,
+       true AS is_add
+FROM even_items a JOIN odd_items b ON a.name = b.name
+"""
+
+
+def item_name_join_stream(items: DataFrame) -> DataFrame:
+    """The even/odd name join as a streaming SQL query over two registered stream views.
+
+    Both inputs only append, so the inner join's changelog only adds rows (``is_add``).
+    Without a time bound both sides stay in state for the life of the query.
+    """
+    items.where(F.col("id") % 2 == 0).createOrReplaceTempView("even_items")
+    items.where(F.col("id") % 2 != 0).createOrReplaceTempView("odd_items")
+    return items.sparkSession.sql(STREAM_JOIN_QUERY)
