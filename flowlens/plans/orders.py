@@ -161,6 +161,12 @@ def bloom_shape(capacity: int, false_positive_rate: float) -> tuple[int, int]:
     return bits, hashes
 
 
+def bloom_positions(value, capacity: int = 10_000_000, fpp: float = 0.03):
+    """The distinct bit positions of ``value`` in a filter of the given shape."""
+    bits, hashes = bloom_shape(capacity, fpp)
+    return F.array_distinct(F.array(*[F.pmod(F.xxhash64(F.lit(j), value), F.lit(bits)) for j in range(hashes)]))
+
+
 def first_seen_items_bloom(
     spark: SparkSession, data_dir: str, capacity: int = 10_000_000, fpp: float = 0.03
 ) -> DataFrame:
@@ -172,7 +178,6 @@ def first_seen_items_bloom(
     its bit positions, the earliest row per (user, bit) wins, and a running count of
     winners gives the output.  State is sparse: one row per touched bit.
     """
-    bits, hashes = bloom_shape(capacity, fpp)
     orders = order_records(spark, data_dir).where(
         F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
     )
@@ -181,8 +186,7 @@ def first_seen_items_bloom(
     orders = orders.select("user_id", "item_id", *order).persist(StorageLevel.MEMORY_AND_DISK)
     numbered = row_index(orders, ["user_id"], order, "_idx")
     firsts = numbered.groupBy("user_id", "item_id").agg(F.min("_idx").alias("_idx"))
-    positions = F.array(*[F.pmod(F.xxhash64(F.lit(j), F.col("item_id")), F.lit(bits)) for j in range(hashes)])
-    touched = firsts.select("user_id", "_idx", F.explode(F.array_distinct(positions)).alias("_bit"))
+    touched = firsts.select("user_id", "_idx", F.explode(bloom_positions(F.col("item_id"), capacity, fpp)).alias("_bit"))
     winners = touched.groupBy("user_id", "_bit").agg(F.min("_idx").alias("_idx")).select(
         "user_id", "_idx"
     ).distinct().withColumn("_new", F.lit(1))

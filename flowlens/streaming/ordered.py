@@ -51,6 +51,8 @@ class Fold:
 def _clean(value):
     if isinstance(value, float) and math.isnan(value):
         return None
+    if hasattr(value, "tolist"):
+        return value.tolist()
     if hasattr(value, "item"):
         return value.item()
     return value
@@ -220,3 +222,25 @@ class PeriodicFlush(Fold):
         if not memory["rows"]:
             return None
         return memory["t0"] + (memory["k"] + 1) * self.period_us
+
+
+class BloomFirstSeen(Fold):
+    """Per user, the running count of rows whose item a Bloom filter had not seen.
+
+    Rows carry ``positions``, the item's bit positions; the state keeps only the bits
+    set so far (a sparse filter), which is what the filter itself would hold.
+    """
+
+    output_schema = "kafka_partition int, kafka_offset long, user_id long, item_id long, seen_count long"
+
+    def start(self):
+        return {"bits": [], "count": 0}
+
+    def step(self, memory, row):
+        bits = set(memory["bits"])
+        positions = [int(p) for p in row["positions"]]
+        if any(p not in bits for p in positions):
+            memory["count"] += 1
+            bits.update(positions)
+            memory["bits"] = sorted(bits)
+        return [(row["kafka_partition"], row["kafka_offset"], row["user_id"], row["item_id"], memory["count"])]
