@@ -244,3 +244,44 @@ class BloomFirstSeen(Fold):
             bits.update(positions)
             memory["bits"] = sorted(bits)
         return [(row["kafka_partition"], row["kafka_offset"], row["user_id"], row["item_id"], memory["count"])]
+
+
+class BurstAlerts(Fold):
+    """Per account, each valid event ending runs of ``at_least`` or more valid events
+    less than ``within_us`` apart, reported once with the number of runs it ends.
+
+    Memory holds the account's valid events inside the limit (the pattern's own state);
+    events outside the limit are forgotten.  Rows need ``valid`` (amount > 0).
+    """
+
+    output_schema = (
+        "account string, end_ts_ms long, end_offset long, match_count long, "
+        "earliest_start_ts_ms long, latest_start_ts_ms long"
+    )
+
+    def __init__(self, at_least: int, within_us: int):
+        self.at_least = at_least
+        self.within_us = within_us
+
+    def start(self):
+        return {"recent": []}
+
+    def step(self, memory, row):
+        if not row["valid"]:
+            return []
+        t = row["t"]
+        recent = [e for e in memory["recent"] if t - e[0] < self.within_us]
+        out = []
+        count = len(recent) - (self.at_least - 2)
+        if count > 0:
+            out.append((row["account"], row["ts_ms"], row["log_offset"], count,
+                        recent[0][1], recent[len(recent) - (self.at_least - 1)][1]))
+        recent.append([t, row["ts_ms"]])
+        memory["recent"] = recent
+        return out
+
+    def wake_at(self, memory):
+        return memory["recent"][-1][0] + self.within_us if memory["recent"] else None
+
+    def finished(self, memory, watermark_us):
+        return not memory["recent"] or watermark_us - memory["recent"][-1][0] >= self.within_us
