@@ -11,6 +11,7 @@ Conditions are ordinary boolean columns evaluated on each row first.  Rules:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,7 +101,8 @@ def burst_ends(
     before it.  Everything is a balanced scan or a join on unique ``(key, position)``.
     Returns the ends and the numbered events (for looking up events by position).
     """
-    numbered = row_index(events, [key], [ts, tiebreak], "idx")
+    # Numbered events feed the probe scan and every position lookup: keep them.
+    numbered = row_index(events, [key], [ts, tiebreak], "idx").persist(StorageLevel.MEMORY_AND_DISK)
     marks = numbered.select(
         key, F.col(ts).alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_probe")
     )

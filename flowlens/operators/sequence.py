@@ -206,6 +206,14 @@ def row_index(
     return prefix_agg(df, keys, order, {name: ("count", F.lit(1))}, run_rows=run_rows)
 
 
+def _order_key(order: list[str]) -> Column:
+    """A struct that sorts like ``order`` ascending with nulls last."""
+    parts = []
+    for c in order:
+        parts += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(c)]
+    return F.struct(*parts)
+
+
 def with_neighbors(
     df: DataFrame,
     keys: list[str],
@@ -216,14 +224,17 @@ def with_neighbors(
     """Add values from the row ``offset`` places later (negative: earlier) in the key's order.
 
     ``cols`` maps an output name to ``(source column, offset)``.  Without hot keys this
-    is ``lead``/``lag`` over a per-key window.  With hot keys every row is numbered with
-    a balanced scan and neighbours are joined on ``(key, position)``, a join whose keys
-    are unique, so no task receives a whole key.
+    is ``lead``/``lag`` over a per-key window.  With hot keys and offsets of one, the
+    neighbour is taken inside the row's run, and a run's edge rows get it from a small
+    table holding each run's first and last row; other offsets number every row with a
+    balanced scan and join on ``(key, position)``, a key with unique values.
     """
     runs = split_runs(df, keys, order, run_rows)
     if not runs.split:
         w = _window(keys, order)
         return df.withColumns({name: F.lead(src, off).over(w) for name, (src, off) in cols.items()})
+    if all(abs(off) == 1 for _, off in cols.values()):
+        return _edge_neighbors(runs, cols)
     numbered = prefix_on_runs(runs, {"_pos": ("count", F.lit(1))})
     result = numbered
     for off in sorted({off for _, off in cols.values()}):
@@ -237,6 +248,39 @@ def with_neighbors(
     return result.drop("_pos")
 
 
+def _edge_neighbors(runs: Runs, cols: dict[str, tuple[str, int]]) -> DataFrame:
+    """Next/previous-row values for split keys: inside each run, then across run edges."""
+    keys, part = runs.keys, runs.part
+    w = _window(part, runs.order)
+    sources = sorted({src for src, _ in cols.values()})
+    local = runs.df.withColumns(
+        {
+            "_has_next": F.lead(F.lit(True), 1).over(w),
+            "_has_prev": F.lag(F.lit(True), 1).over(w),
+            **{name: F.lead(src, off).over(w) for name, (src, off) in cols.items()},
+        }
+    )
+    key = _order_key(runs.order)
+    row = F.struct(*[F.col(c).alias(c) for c in sources])
+    edges = runs.df.groupBy(*part).agg(
+        F.min_by(row, key).alias("_first"), F.max_by(row, key).alias("_last")
+    )
+    wr = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy("_run")
+    edges = edges.select(
+        *part,
+        F.lead("_first", 1).over(wr).alias("_next_first"),
+        F.lag("_last", 1).over(wr).alias("_prev_last"),
+    )
+    joined = local.join(edges, part, "left")
+    fixed = {}
+    for name, (src, off) in cols.items():
+        if off == 1:
+            fixed[name] = F.when(F.col("_has_next").isNull(), F.col("_next_first")[src]).otherwise(F.col(name))
+        else:
+            fixed[name] = F.when(F.col("_has_prev").isNull(), F.col("_prev_last")[src]).otherwise(F.col(name))
+    return joined.withColumns(fixed).drop("_has_next", "_has_prev", "_next_first", "_prev_last", "_run")
+
+
 def segment_rows(
     df: DataFrame,
     keys: list[str],

@@ -15,7 +15,6 @@ from flowlens.functions.json import integer_text
 from flowlens.functions.time import local_day_from_ms, ms_bucket_start
 from flowlens.operators.cleaning import Cleaned, clean_clicks
 from flowlens.operators.distinct import (
-    count_bitmaps,
     hll_merge_estimate,
     hll_sketches,
     page_views_visitors,
@@ -110,7 +109,11 @@ def pv_uv_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pv_uv_daily_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily page views and exact visitors over 64-bit integer ids held in bitmaps."""
+    """Daily page views and exact visitors over 64-bit integer ids held in bitmaps.
+
+    One pass: per (day, id bucket) a bitmap, the row count and the non-numeric count,
+    then one merge per day.
+    """
     rows = _dated_clicks(spark, data_dir).withColumn("_uid", integer_text(F.col("user_id")))
     rows = rows.withColumn(
         "_odd", (visitor(F.col("user_id")).isNotNull() & F.col("_uid").isNull()).cast("long")
@@ -120,9 +123,11 @@ def pv_uv_daily_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("pv"),
         F.sum("_odd").alias("non_numeric"),
     )
-    counted = count_bitmaps(maps, ["day"], "uv", rows="pv")
-    odd = maps.groupBy("day").agg(F.sum("non_numeric").cast("long").alias("non_numeric"))
-    return counted.join(odd, "day").select("day", "pv", "uv", "non_numeric")
+    return maps.groupBy("day").agg(
+        F.sum("pv").cast("long").alias("pv"),
+        F.sum(F.when(F.col("bucket").isNotNull(), F.bitmap_count("bitmap")).otherwise(0)).cast("long").alias("uv"),
+        F.sum("non_numeric").cast("long").alias("non_numeric"),
+    )
 
 
 def daily_uv_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,28 +146,24 @@ def daily_uv_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def pv_uv_early_firing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative daily PV/UV at each 20 s arrival tick in which the day received rows.
 
-    Per (day, tick) the job counts rows and the visitors first seen in that tick, then
-    accumulates over the day's ticks: the state is one row per day and tick, never the
-    day's rows.
+    One pass over the log: rows are first reduced to (day, tick, visitor) counts; each
+    visitor's first tick of the day is found over those few rows, and per (day, tick)
+    the job counts rows and first sightings before accumulating over the day's ticks.
+    State is per day and tick, never the day's rows.
     """
     rows = _dated_clicks(spark, data_dir)
     arrival_ms = (F.unix_micros("broker_ts") - F.pmod(F.unix_micros("broker_ts"), F.lit(1000))) / 1000
     rows = rows.withColumn("_tick", ms_bucket_start(arrival_ms.cast("long"), TICK_MS) + TICK_MS)
-    per_tick = rows.groupBy("day", "_tick").agg(F.count(F.lit(1)).alias("_pv"))
-    first_seen = (
-        rows.where(visitor(F.col("user_id")).isNotNull())
-        .groupBy("day", "user_id")
-        .agg(F.min("_tick").alias("_tick"))
-        .groupBy("day", "_tick")
-        .agg(F.count(F.lit(1)).alias("_new"))
-    )
-    ticks = per_tick.join(first_seen, ["day", "_tick"], "left")
+    seen = rows.groupBy("day", "_tick", visitor(F.col("user_id")).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    first = F.min("_tick").over(Window.partitionBy("day", "_v"))
+    seen = seen.withColumn("_new", F.when(F.col("_v").isNotNull() & (F.col("_tick") == first), 1).otherwise(0))
+    ticks = seen.groupBy("day", "_tick").agg(F.sum("_n").alias("_pv"), F.sum("_new").alias("_new"))
     w = Window.partitionBy("day").orderBy("_tick").rowsBetween(Window.unboundedPreceding, 0)
     return ticks.select(
         "day",
         F.timestamp_millis("_tick").alias("tick_end"),
         F.sum("_pv").over(w).cast("long").alias("pv"),
-        F.coalesce(F.sum("_new").over(w), F.lit(0)).cast("long").alias("uv"),
+        F.sum("_new").over(w).cast("long").alias("uv"),
     )
 
 
