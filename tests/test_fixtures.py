@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flowlens.operators.cleaning import clean_clicks
 from flowlens.operators.enrich import current_dimension, lookup
 from flowlens.operators.sequence import prefix_agg
-from flowlens.plans import clicks, events, items, keyed, orders, text
+from flowlens.plans import events, items, keyed, orders, text
 from flowlens.sinks.cells import int_cells
 
 UTC = dt.timezone.utc
