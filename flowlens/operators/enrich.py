@@ -90,16 +90,40 @@ class SnapshotLookup:
         return run
 
 
+def point_lookup(keys: DataFrame, key: str, schema: str, client_factory: Callable[[], object], batch_size: int = 1000) -> DataFrame:
+    """Fetch rows for distinct ``keys`` from a point-lookup store with batched multi-gets.
+
+    Each task opens one client and asks for its keys ``batch_size`` at a time;
+    ``client.multi_get(keys)`` returns one dict per found key (missing keys are absent).
+    ``schema`` is the DDL of the returned rows, key column included.
+    """
+    names = [c.strip().split(" ")[0] for c in schema.split(",")]
+
+    def fetch(batches):
+        import pandas as pd
+
+        client = client_factory()
+        for pdf in batches:
+            values = [v for v in pdf[key].tolist() if v is not None]
+            for i in range(0, len(values), batch_size):
+                found = client.multi_get(values[i : i + batch_size])
+                yield pd.DataFrame([{n: r.get(n) for n in names} for r in found], columns=names)
+        getattr(client, "close", lambda: None)()
+
+    return keys.mapInPandas(fetch, schema)
+
+
 class KeyedLookup:
     """Enrich each micro-batch by fetching only the keys it contains, behind a small cache.
 
     Per batch, the distinct keys are looked up first in the cache (at most
     ``cache_size`` keys, each kept ``ttl_s`` seconds) and the rest are fetched from the
-    store with a semi-join on those keys only.  A missing key gives nulls and never
-    holds up its row.
+    store: a table store (``store`` returns a DataFrame) is semi-joined on those keys
+    only; a point-lookup store (``store`` is ``(schema, client_factory)``) gets batched
+    multi-gets for them.  A missing key gives nulls and never holds up its row.
     """
 
-    def __init__(self, store: Callable[[], DataFrame], key: str, cache_size: int = 10_000, ttl_s: float = 60.0):
+    def __init__(self, store, key: str, cache_size: int = 10_000, ttl_s: float = 60.0):
         self.store = store
         self.key = key
         self.cache_size = cache_size
@@ -116,7 +140,12 @@ class KeyedLookup:
         keys = batch.select(self.key).where(F.col(self.key).isNotNull()).distinct()
         cached = self._fresh_cache(now)
         missing = keys if cached is None else keys.join(cached.select(self.key), self.key, "left_anti")
-        fetched = self.store().join(missing, self.key, "left_semi").withColumn("_cached_at", F.lit(now))
+        if isinstance(self.store, tuple):
+            schema, client_factory = self.store
+            fetched = point_lookup(missing, self.key, schema, client_factory)
+        else:
+            fetched = self.store().join(missing, self.key, "left_semi")
+        fetched = fetched.withColumn("_cached_at", F.lit(now))
         known = fetched if cached is None else cached.unionByName(fetched)
         known = known.persist()
         enriched = batch.join(broadcast_if_small(known.drop("_cached_at"), self.cache_size * 2), self.key, "left")

@@ -263,3 +263,23 @@ def test_salted_counts_equal_plain_counts(spark):
     df = spark.createDataFrame(rows, "k string, offset long")
     got = {r["k"]: r["records"] for r in salted_counts(df, "k", ["offset"], buckets=7).collect()}
     assert got == {"hot": 501, "cold": 3}
+
+
+class DictStore:
+    """An in-memory point-lookup client made up for the test."""
+
+    DATA = {1: "new", 2: "two"}
+
+    def multi_get(self, keys):
+        return [{"city_id": k, "city_name": self.DATA[k]} for k in keys if k in self.DATA]
+
+
+def test_keyed_lookup_with_point_store(spark):
+    from flowlens.operators.enrich import KeyedLookup
+
+    rows = spark.createDataFrame([(1, "a"), (9, "b"), (None, "c"), (2, "d"), (1, "e")], "city_id int, user_name string")
+    lookup = KeyedLookup(("city_id int, city_name string", DictStore), "city_id")
+    got = sorted((r["user_name"], r["city_name"]) for r in lookup.enrich(rows).collect())
+    assert got == [("a", "new"), ("b", None), ("c", None), ("d", "two"), ("e", "new")]
+    again = sorted((r["user_name"], r["city_name"]) for r in lookup.enrich(rows).collect())
+    assert again == got
