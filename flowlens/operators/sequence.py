@@ -99,6 +99,14 @@ def split_runs(df: DataFrame, keys: list[str], order: list[str], run_rows: int |
     return Runs(joined.withColumn("_run", run.cast("long")).drop("_lo", "_width"), keys, order, True)
 
 
+def _order_key(order: list[str]) -> Column:
+    """A struct that sorts like ``order`` ascending with nulls last."""
+    parts = []
+    for c in order:
+        parts += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(c)]
+    return F.struct(*parts)
+
+
 def _window(part: list[str], order: list[str]) -> Window:
     spec = Window.partitionBy(*part) if part else Window.partitionBy(F.lit(0))
     return spec.orderBy(*order_columns(order))
@@ -120,7 +128,7 @@ def _local(kind: str, col: Column, w) -> Column:
 
 def _total(kind: str, col: Column, order: list[str]) -> Column:
     if kind == "first":
-        return F.min_by(col, F.struct(*[F.col(c) for c in order]))
+        return F.min_by(col, _order_key(order))
     return {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[kind](col)
 
 
@@ -206,14 +214,6 @@ def row_index(
     return prefix_agg(df, keys, order, {name: ("count", F.lit(1))}, run_rows=run_rows)
 
 
-def _order_key(order: list[str]) -> Column:
-    """A struct that sorts like ``order`` ascending with nulls last."""
-    parts = []
-    for c in order:
-        parts += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(c)]
-    return F.struct(*parts)
-
-
 def with_neighbors(
     df: DataFrame,
     keys: list[str],
