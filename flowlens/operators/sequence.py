@@ -64,25 +64,44 @@ def _run_rows(df: DataFrame, run_rows: int | None) -> int:
 
 
 def split_runs(df: DataFrame, keys: list[str], order: list[str], run_rows: int | None = None) -> Runs:
-    """Add ``_run``, a per-key run number that grows with the first order column."""
+    """Add ``_run``, a per-key run number that grows with the key's order.
+
+    A hot key's rows are placed on a position made of its first two order columns
+    (``(o1 - min o1) * span(o2) + (o2 - min o2)``, exact in decimal), so a key whose rows
+    share one first-order value is still cut; runs are equal-width ranges of that position.
+    """
     limit = _run_rows(df, run_rows)
     first = _as_long(df, order[0])
-    # Each hot key gets ceil(rows / limit) runs of equal width in its first order column.
-    width = F.floor((F.col("_hi") - F.col("_lo")) / F.ceil(F.col("_n") / F.lit(limit))) + 1
+    second = _as_long(df, order[1]) if len(order) > 1 else F.lit(0).cast("long")
     stats = (
         df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(first).alias("_lo"), F.max(first).alias("_hi"))
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min(first).alias("_lo"),
+            F.max(first).alias("_hi"),
+            F.min(second).alias("_lo2"),
+            F.max(second).alias("_hi2"),
+        )
         .where(F.col("_n") > limit)
-        .select(*keys, "_lo", width.cast("long").alias("_width"))
     )
+    big = "decimal(38,0)"
+    span2 = (F.coalesce(F.col("_hi2") - F.col("_lo2"), F.lit(0)) + 1).cast(big)
+    top = (F.col("_hi") - F.col("_lo")).cast(big) * span2 + span2
+    # Each hot key gets ceil(rows / limit) runs of equal width in its position.
+    width = F.floor(top / F.ceil(F.col("_n") / F.lit(limit))).cast(big) + 1
+    stats = stats.select(*keys, "_lo", "_lo2", span2.alias("_span2"), width.alias("_width"))
+
+    def position(lo, lo2, span):
+        offset2 = F.coalesce(second - lo2, span - 1).cast(big)
+        return (first - lo).cast(big) * span + offset2
+
     if not keys:
         row = stats.first()
         if row is None:
             return Runs(df.withColumn("_run", F.lit(0).cast("long")), keys, order, False)
-        run = F.when(first.isNull(), F.lit(LAST_RUN)).otherwise(
-            floor_div(first - F.lit(row["_lo"]), int(row["_width"]))
-        )
-        return Runs(df.withColumn("_run", run), keys, order, True)
+        pos = position(F.lit(row["_lo"]), F.lit(row["_lo2"]), F.lit(row["_span2"]).cast(big))
+        run = F.when(first.isNull(), F.lit(LAST_RUN)).otherwise(F.floor(pos / F.lit(row["_width"]).cast(big)))
+        return Runs(df.withColumn("_run", run.cast("long")), keys, order, True)
 
     stats = stats.persist()
     hot = stats.count()
@@ -91,12 +110,15 @@ def split_runs(df: DataFrame, keys: list[str], order: list[str], run_rows: int |
         return Runs(df.withColumn("_run", F.lit(0).cast("long")), keys, order, False)
     side = F.broadcast(stats) if hot <= BROADCAST_HOT_KEYS else stats
     joined = df.join(side, keys, "left")
+    pos = position(F.col("_lo"), F.col("_lo2"), F.col("_span2"))
     run = (
         F.when(first.isNull(), F.lit(LAST_RUN))
         .when(F.col("_lo").isNull(), F.lit(0))
-        .otherwise(F.floor((first - F.col("_lo")) / F.col("_width")))
+        .otherwise(F.floor(pos / F.col("_width")))
+    )
+    return Runs(
+        joined.withColumn("_run", run.cast("long")).drop("_lo", "_lo2", "_span2", "_width"), keys, order, True
     )
-    return Runs(joined.withColumn("_run", run.cast("long")).drop("_lo", "_width"), keys, order, True)
 
 
 def _order_key(order: list[str]) -> Column:

@@ -283,3 +283,15 @@ def test_keyed_lookup_with_point_store(spark):
     assert got == [("a", "new"), ("b", None), ("c", None), ("d", "two"), ("e", "new")]
     again = sorted((r["user_name"], r["city_name"]) for r in lookup.enrich(rows).collect())
     assert again == got
+
+
+def test_hot_key_with_one_timestamp_is_still_cut(spark):
+    from flowlens.operators.sequence import split_runs
+
+    rows = [(7, 100, i, 1) for i in range(50)] + [(8, 5, i, 2) for i in range(3)]
+    df = spark.createDataFrame(rows, "k int, t long, seq long, v int")
+    runs = split_runs(df, ["k"], ["t", "seq"], run_rows=10)
+    sizes = [r["n"] for r in runs.df.where("k = 7").groupBy("_run").count().withColumnRenamed("count", "n").collect()]
+    assert len(sizes) >= 5 and max(sizes) <= 20
+    got = prefix_agg(df, ["k"], ["t", "seq"], {"s": ("sum", F.col("v"))}, run_rows=10)
+    assert sorted(r["s"] for r in got.where("k = 7").collect()) == list(range(1, 51))
