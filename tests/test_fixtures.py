@@ -295,3 +295,31 @@ def test_hot_key_with_one_timestamp_is_still_cut(spark):
     assert len(sizes) >= 5 and max(sizes) <= 20
     got = prefix_agg(df, ["k"], ["t", "seq"], {"s": ("sum", F.col("v"))}, run_rows=10)
     assert sorted(r["s"] for r in got.where("k = 7").collect()) == list(range(1, 51))
+
+
+def test_snapshot_reload_rules(spark):
+    from flowlens.operators.enrich import SnapshotLookup
+
+    versions = [
+        [(1, "one"), (2, "two")],
+        None,  # this reload fails
+        [(1, "uno")],  # city 2 was deleted
+    ]
+    calls = []
+
+    def load():
+        calls.append(1)
+        rows = versions[len(calls) - 1]
+        if rows is None:
+            raise OSError("dimension store unavailable (made up for the test)")
+        return spark.createDataFrame(rows, "city_id int, city_name string")
+
+    orders = spark.createDataFrame([(1, "a"), (2, "b")], "city_id int, user_name string")
+    snapshot = SnapshotLookup(load, "city_id", refresh_s=0.0)
+    assert len(calls) == 1
+    first = sorted((r["user_name"], r["city_name"]) for r in snapshot.enrich(orders).collect())
+    assert first == [("a", "one"), ("b", "two")]
+    assert len(calls) == 2
+    third = sorted((r["user_name"], r["city_name"]) for r in snapshot.enrich(orders).collect())
+    assert len(calls) == 3
+    assert third == [("a", "uno"), ("b", None)]
