@@ -323,3 +323,15 @@ def test_snapshot_reload_rules(spark):
     third = sorted((r["user_name"], r["city_name"]) for r in snapshot.enrich(orders).collect())
     assert len(calls) == 3
     assert third == [("a", "uno"), ("b", None)]
+
+
+def test_keyed_lookup_cache_is_bounded(spark):
+    from flowlens.operators.enrich import KeyedLookup
+
+    dim = spark.createDataFrame([(i, f"c{i}") for i in range(1, 6)], "city_id int, city_name string")
+    rows = spark.createDataFrame([(i, f"u{i}") for i in range(1, 6)] + [(7, "u7")], "city_id int, user_name string")
+    lookup = KeyedLookup(lambda: dim, "city_id", cache_size=2, ttl_s=60.0)
+    for _ in range(2):
+        got = sorted((r["user_name"], r["city_name"]) for r in lookup.enrich(rows).collect())
+        assert got == [(f"u{i}", f"c{i}") for i in range(1, 6)] + [("u7", None)]
+        assert lookup.cache.count() <= 2
