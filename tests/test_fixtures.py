@@ -335,3 +335,17 @@ def test_keyed_lookup_cache_is_bounded(spark):
         got = sorted((r["user_name"], r["city_name"]) for r in lookup.enrich(rows).collect())
         assert got == [(f"u{i}", f"c{i}") for i in range(1, 6)] + [("u7", None)]
         assert lookup.cache.count() <= 2
+
+
+def test_routes_are_delivered_in_one_write(spark, tmp_path):
+    from flowlens.operators.routing import route_all, split_outputs, write_routes
+
+    df = spark.createDataFrame([(1, 4), (2, 7), (3, None), (4, 600)], "seq long, value int")
+    tagged = route_all(df, {"even": F.col("value") % 2 == 0, "large": F.col("value") >= 500})
+    out = str(tmp_path / "routes")
+    write_routes(tagged, out)
+    back = spark.read.parquet(out)
+    assert sorted((r["route"], r["seq"]) for r in back.collect()) == [("even", 1), ("even", 4), ("large", 4)]
+    outputs = split_outputs(tagged, ["even", "large"])
+    assert sorted(r["seq"] for r in outputs["even"].collect()) == [1, 4]
+    assert outputs["large"].columns == ["seq", "value"]
