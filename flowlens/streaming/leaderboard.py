@@ -3,7 +3,9 @@
 Spend per (window, user) is aggregated in append mode with a watermark on the arrival
 time, so a window is emitted once, whole, when it closes; each micro-batch then ranks
 its closed windows and replaces the board in a key-value hash (field = rank).
-Processing time is the record's arrival time at the broker.
+Processing time is the record's arrival time at the broker.  Offsets and window state are
+checkpointed at every trigger (every 20 s live), so a restarted query resumes from its
+last committed batch, well within a 60 s checkpoint period.
 """
 
 from __future__ import annotations
@@ -20,7 +22,6 @@ from flowlens.sinks.kv import write_kv_hash
 WINDOW = "600 seconds"
 SLIDE = "20 seconds"
 DISORDER = "3 seconds"
-CHECKPOINT_EVERY = "60 seconds"
 TOP = 10
 
 
