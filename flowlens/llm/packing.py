@@ -23,7 +23,7 @@ SENTENCE_CUT, WORD_CUT = 8, 64
 FREE_CUT_EVERY = 512
 # Cuts are chosen for about this many tokens at a time.
 BLOCK_TOKENS = 1 << 19
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_500_000
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 )
@@ -40,9 +40,14 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
 
     def encode(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if word.isascii() and word.isalpha():  # one token run that no earlier step changes
+            ids = [token.id for token in self.model.tokenize(word)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         core = word.rstrip(".,;:!?")
