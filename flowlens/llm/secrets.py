@@ -155,6 +155,28 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + EXTRA_R
     return places.withColumns(columns).drop("_slot", "_segment", "_candidates")
 
 
+def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + EXTRA_RULES) -> DataFrame:
+    """Replace every secret in ``text`` by ``[kind]``; overlapping secrets go as one.
+
+    The columns and rows of ``docs`` stay, and a null text stays null.
+    """
+    found = find_secrets(docs, rules)
+    spans = ordered_spans({r.kind: F.col(f"found_{r.kind}") for r in rules}, by_start=True)
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("done"))
+
+    def step(state: Column, span: Column) -> Column:
+        gap = F.substring(F.col("text"), (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
+        new = F.concat(state["done"], gap, F.lit("["), span["kind"], F.lit("]"))
+        return F.struct(
+            F.greatest(state["at"], span["end"]).alias("at"),
+            F.when(span["start"] >= state["at"], new).otherwise(state["done"]).alias("done"),
+        )
+
+    rest = lambda state: F.concat(state["done"], F.substring(F.col("text"), (state["at"] + 1).cast("int"), F.length("text")))
+    clean = F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(F.col("text"))
+    return found.withColumn("text", clean).select(docs.columns)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind, a digest of the base spans, and all spans."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
