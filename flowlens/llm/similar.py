@@ -24,7 +24,8 @@ from flowlens.llm.words import mix, sorted_unique, text_chunks, whole_windows, w
 
 SHINGLE_WORDS, PERCENT = 5, 80
 # Counts have at most so many binary digits.
-LEVELS = 64
+LEVELS = 48
+MEMBER = ("node", "label", "n", "place", "alone", "levels")
 # Sizes considered as the boundary between small and large sets.
 BOUNDARIES = (0, 5, 10, 20, 40, 80, 160)
 SETS = (
@@ -126,34 +127,26 @@ def _signatures(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
         F.when(F.col("n_shingles") * 100 > boundary * percent, large).otherwise(nothing),
     )
     alone = F.col("places")[0].alias("alone")
-    return sets.select("node", F.col("n_shingles").alias("n"), alone, F.explode(met).alias("m")).select(
-        "m.meet", "node", "n", "m.place", "alone"
+    return sets.select("node", F.col("n_shingles").alias("n"), alone, "levels", F.explode(met).alias("m")).select(
+        "m.meet", "node", "n", "m.place", "alone", "levels"
     )
 
 
 def _can_link(percent: int) -> Column:
     """Whether sizes and places still allow enough common shingles.
 
-    Shingles of one document only come first and are never shared.
+    Shingles of one document only come first and are never shared.  A shared shingle has one
+    corpus-wide count, so sets also share no more than the smaller number at each level of counts.
     """
     before = F.least(F.col("place") - F.col("alone"), F.col("place2") - F.col("alone2"))
     most = before + F.least(F.col("n") - F.col("place"), F.col("n2") - F.col("place2"))
-    return most * (100 + percent) >= (F.col("n") + F.col("n2")) * percent
+    needed = (F.col("n") + F.col("n2")) * percent
+    alike = F.aggregate(F.zip_with("levels", "levels2", lambda i, j: F.least(i, j)), F.lit(0), lambda t, i: t + i)
+    return (most * (100 + percent) >= needed) & (alike * (100 + percent) >= needed)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose sets are alike enough.
-
-    A shared shingle has one corpus-wide count, so the numbers of shingles at each level of
-    counts rule out most pairs before whole sets are compared.
-    """
-    sizes = [
-        sets.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n{side}"), F.col("levels").alias(f"levels{side}"))
-        for side in "ab"
-    ]
-    most = F.aggregate(F.zip_with("levelsa", "levelsb", lambda i, j: F.least(i, j)), F.lit(0), lambda t, i: t + i)
-    enough = most * (100 + percent) >= (F.col("na") + F.col("nb")) * percent
-    pairs = stored(pairs.join(sizes[0], "a").join(sizes[1], "b").where(enough).select("a", "b"))
+    """Those pairs (a, b) whose sets are alike enough."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
@@ -165,31 +158,32 @@ def link_groups(sets: DataFrame, percent: int) -> DataFrame:
     """Groups of linked sets as (node, label); sets without links are left out."""
     met = _signatures(sets, _boundary(sets), percent)
     shared = met.groupBy("meet").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    met = stored(met.join(shared, "meet", "left_semi"))
+    rows = 20 * sets.count()  # about as many meetings as the sets have front shingles
+    met = stored(met.join(shared, "meet", "left_semi"), rows)
     links = sets.sparkSession.createDataFrame([], "a bigint, b bigint")
     labels = sets.sparkSession.createDataFrame([], "node bigint, label bigint")
     turn, found, together = 0, 1, True
     while True:
         here = met.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         if together:  # compare everyone with one member of each list
-            member = F.struct("node", "label", "n", "place", "alone")
+            member = F.struct(*MEMBER)
             centre = here.groupBy("meet").agg(F.min_by(member, F.xxhash64("node", F.lit(turn))).alias("c"))
             others = centre.select(
-                "meet", *[F.col(f"c.{c}").alias(f"{c}2") for c in ("node", "label", "n", "place", "alone")]
+                "meet", *[F.col(f"c.{c}").alias(f"{c}2") for c in MEMBER]
             )
             pairs = here.join(others, "meet").where((F.col("label") != F.col("label2")) & _can_link(percent))
         else:  # that way finds little more: compare what is still apart
-            others = here.withColumnsRenamed({c: f"{c}2" for c in ("node", "label", "n", "place", "alone")})
+            others = here.withColumnsRenamed({c: f"{c}2" for c in MEMBER})
             pairs = here.join(others, (here["meet"] == others["meet"]) & (F.col("label") < F.col("label2")) & _can_link(percent))
         pairs = pairs.select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct()
-        new = stored(_linked(pairs, sets, percent))
+        new = stored(_linked(stored(pairs, rows), sets, percent), rows)
         before, found = found, new.count()
         if found:
             links = links.union(new)
             labels = components(links)
         if not together:
             return labels
-        turn, together = turn + 1, found * 10 >= before and found > 0
+        turn, together = turn + 1, found * 2 >= before and found > 0
 
 
 def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
