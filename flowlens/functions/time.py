@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
+# Days before or after 1970 that have a date: about 2.7 million years.
+MOST_DAYS = 1_000_000_000
 
 
 def floor_div(a: Column, b: int) -> Column:
@@ -14,9 +16,14 @@ def floor_div(a: Column, b: int) -> Column:
 
 
 def local_day_from_ms(ms: Column, utc_offset_hours: int = 8) -> Column:
-    """``yyyy-MM-dd`` date of epoch milliseconds at a fixed UTC offset (UTC+8 by default)."""
-    shifted = ms.cast("long") + F.lit(utc_offset_hours * 3_600_000)
-    return F.date_from_unix_date(floor_div(shifted, MS_PER_DAY).cast("int")).cast("string")
+    """``yyyy-MM-dd`` date of epoch milliseconds at a fixed UTC offset (UTC+8 by default).
+
+    Null for times too far away to have a date, such as nanoseconds read as milliseconds.
+    """
+    shifted = F.try_add(ms.cast("long"), F.lit(utc_offset_hours * 3_600_000).cast("long"))
+    days = F.floor(shifted.cast("decimal(20,0)") / F.lit(MS_PER_DAY)).cast("long")
+    known = days.between(-MOST_DAYS, MOST_DAYS)
+    return F.date_from_unix_date(F.when(known, days).cast("int")).cast("string")
 
 
 def local_day_from_ts(ts: Column, utc_offset_hours: int = 8) -> Column:

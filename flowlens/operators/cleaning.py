@@ -31,6 +31,21 @@ def click_prefilter(payload: Column) -> Column:
     )
 
 
+# One pair of braces and no single quotes: nothing can follow the object that json_tuple reads.
+FLAT_OBJECT = r"^\s*\{[^{}']*\}\s*$"
+
+
+def _one_value(text: Column) -> Column:
+    """Whether the whole text is one strict JSON value.
+
+    The parsers stop after the first value, so the text is put inside an array and an object:
+    anything that follows the value breaks one of them.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(in_array & in_object & F.try_parse_json(text).isNotNull(), F.lit(False))
+
+
 def parse_object(df: DataFrame, payload: str, names: list[str]) -> DataFrame:
     """Add ``_obj``: the named top-level fields as text, and ``_obj._valid``.
 
@@ -45,6 +60,8 @@ def parse_object(df: DataFrame, payload: str, names: list[str]) -> DataFrame:
     for f in fields:
         all_null = F.col(f).isNull() if all_null is None else all_null & F.col(f).isNull()
     valid = F.when(F.col(payload).isNull(), F.lit(False)).when(
+        ~F.col(payload).rlike(FLAT_OBJECT) & ~_one_value(F.col(payload)), F.lit(False)
+    ).when(
         all_null, F.coalesce(F.json_object_keys(F.col(payload)).isNotNull(), F.lit(False))
     ).otherwise(F.lit(True))
     obj = F.struct(*[F.col(f).alias(n) for f, n in zip(fields, names)], valid.alias("_valid"))

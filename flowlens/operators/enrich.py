@@ -36,7 +36,7 @@ def side_file_listing(spark: SparkSession, path: str) -> str:
     """
     whole = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("f"), "value")
     lines = whole.select(
-        "f", F.filter(F.split(F.col("value"), "\\r?\\n"), lambda x: x != "").alias("lines")
+        "f", F.split(F.regexp_replace("value", "\\r?\\n$", ""), "\\r?\\n").alias("lines")
     )
     listing = lines.agg(
         F.array_join(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("f", "lines"))), lambda s: s["lines"])), ", ").alias("text")

@@ -11,12 +11,15 @@ from flowlens.sources.tables import read_table
 
 WINDOW_MS = 5_000
 DELAY_MS = 5_000
+# The range of milliseconds that a timestamp can hold.
+MOST_MS = (2**63 - 1) // 1000
 
 
 def parse_ticks(lines: DataFrame, line: str = "line") -> DataFrame:
     """``key`` before the first comma, ``ms`` up to the next comma: optional minus and digits only.
 
     Adds ``key``, ``ms``, ``event_ts`` and ``valid``; invalid lines keep nulls.
+    A number beyond the range of timestamps keeps its ``ms`` and has no ``event_ts``.
     """
     text = F.col(line)
     ms = integer_text(F.split_part(text, F.lit(","), F.lit(2)))
@@ -25,7 +28,7 @@ def parse_ticks(lines: DataFrame, line: str = "line") -> DataFrame:
         "*",
         F.when(valid, F.substring_index(text, ",", 1)).alias("key"),
         F.when(valid, ms).alias("ms"),
-        F.when(valid, F.timestamp_millis(ms)).alias("event_ts"),
+        F.when(valid & ms.between(-MOST_MS, MOST_MS), F.timestamp_millis(ms)).alias("event_ts"),
         valid.alias("valid"),
     )
 

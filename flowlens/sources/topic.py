@@ -54,7 +54,8 @@ def read_topic(
     """Stream a Kafka topic from the earliest offset under a named consumer group.
 
     New partitions are discovered by the source.  Offsets are tracked in the query's
-    checkpoint, so a restarted query resumes where the last committed batch ended.
+    checkpoint, so a restarted query resumes where the last committed batch ended; it fails if
+    the topic no longer holds those offsets.
     Columns follow ``decode_records``.  Needs the spark-sql-kafka package on the classpath.
     """
     reader = (
@@ -62,8 +63,7 @@ def read_topic(
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting)
-        .option("groupIdPrefix", group)
-        .option("failOnDataLoss", "false")
+        .option("kafka.group.id", group)
     )
     for k, v in (extra_options or {}).items():
         reader = reader.option(k, v)
