@@ -11,13 +11,13 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 
 def broadcast_if_small(side: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Persist ``side``, count it, and mark it for broadcast when it has at most ``max_rows``
+    """Mark ``side`` for broadcast when it has at most ``max_rows`` (default ``BROADCAST_MAX_ROWS``).
 
-    (default ``BROADCAST_MAX_ROWS``); a larger side is returned for a shuffle join.
+    A larger side is returned for a shuffle join.  Nothing stays cached, so each call sees the
+    side's current rows.
     """
     limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    side = side.persist()
-    return F.broadcast(side) if side.count() <= limit else side
+    return F.broadcast(side) if side.limit(limit + 1).count() <= limit else side
 
 
 def attach_per_key(df: DataFrame, per_key: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
