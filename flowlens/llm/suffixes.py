@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.sketches import count_keys, deal_blocks, totals_of
-from flowlens.llm.words import text_chunks, whole_windows, window_hashes, word_hashes
+from flowlens.llm.words import sorted_unique, text_chunks, whole_windows, window_hashes, word_hashes
 
 # A passage of LEAST_WORDS holds a minimiser, since RUN_WORDS + NEIGHBOURS - 1 is not more.
 LEAST_WORDS, RUN_WORDS, NEIGHBOURS = 50, 12, 24
@@ -23,15 +23,15 @@ PIECE_DIGITS = 16
 
 
 def minimisers(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and first words of the runs chosen in the texts."""
-    runs = window_hashes(words, RUN_WORDS)
-    if len(runs) < NEIGHBOURS:
+    """Hashes and first words of the runs chosen in the texts.
+
+    Only neighbours within one text are compared, so the choice does not depend on the order of texts.
+    """
+    runs, first = window_hashes(words, RUN_WORDS), whole_windows(bounds, RUN_WORDS + NEIGHBOURS - 1)
+    if not len(first):
         return runs[:0], np.empty(0, np.int64)
     near = np.lib.stride_tricks.sliding_window_view(runs, NEIGHBOURS)
-    chosen = np.zeros(len(words), bool)
-    chosen[near.argmin(axis=1) + np.arange(len(near))] = True
-    whole = whole_windows(bounds, RUN_WORDS)
-    at = whole[chosen[whole]]
+    at = sorted_unique(near.argmin(axis=1)[first] + first)
     return runs[at], at
 
 
