@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A block's count is one byte: itself below 128, else 128 plus the power of two that reaches it.
+COUNT_OF_CODE = np.r_[np.arange(128), 1 << np.minimum(np.arange(128), 48)]
 BLOCK_CHARS, SHARD_CHARS, LEAST_PARTS = 16 << 20, 32 << 20, 64
 ANSWER = "_block int, _shard int, totals binary"
 
@@ -61,7 +63,7 @@ def count_keys(blocks: Blocks, keys_of: Callable[[pa.Table], np.ndarray]) -> Dat
     def sketch(table: pa.Table) -> pa.Table:
         counters, counts = np.unique(_counters(keys_of(table), shards), return_counts=True)
         cuts = np.searchsorted(counters, np.arange(shards + 1, dtype=np.uint64) << np.uint64(32))
-        counts = np.minimum(counts, 255).astype(np.uint8)
+        counts = np.where(counts < 128, counts, 128 + np.ceil(np.log2(counts))).astype(np.uint8)
         rows = [
             (packed(counters[a:b].astype(np.uint32)), counts[a:b].tobytes()) for a, b in zip(cuts, cuts[1:], strict=False)
         ]
@@ -81,7 +83,7 @@ def count_keys(blocks: Blocks, keys_of: Callable[[pa.Table], np.ndarray]) -> Dat
         counts = np.concatenate([np.frombuffer(c.as_buffer(), np.uint8) for c in table["counts"]])
         order = np.argsort(counters)
         first = np.r_[True, np.diff(counters[order]) > 0][: len(order)]
-        totals = np.add.reduceat(counts[order].astype(np.int64), np.flatnonzero(first)) if len(order) else counts
+        totals = np.add.reduceat(COUNT_OF_CODE[counts[order]], np.flatnonzero(first)) if len(order) else counts
         out = np.empty(len(order), np.uint8)
         out[order] = (np.log2(totals).astype(np.uint8) + 1)[np.cumsum(first) - 1] if len(order) else 0
         cuts = np.cumsum([0, *map(len, parts)])
