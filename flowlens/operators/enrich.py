@@ -5,8 +5,9 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowlens.operators.joins import broadcast_if_small
 
@@ -55,28 +56,43 @@ def attach_side_file(rows: DataFrame, listing: str, line: str, out: str, separat
 class SnapshotLookup:
     """Enrich each micro-batch from a full copy of a dimension, replaced every ``refresh_s``.
 
-    The copy is loaded before the first batch; a reload that fails keeps the previous
-    copy.  Use as ``foreachBatch(snapshot.batch_writer(write))``.
+    The copy is loaded before the first batch and stays in memory until a newer one is
+    complete; a reload that fails keeps it.  Use as
+    ``foreachBatch(snapshot.batch_writer(write))`` and call ``close`` when the stream has ended.
     """
 
     def __init__(self, load: Callable[[], DataFrame], key: str, refresh_s: float = 300.0):
         self.load = load
         self.key = key
         self.refresh_s = refresh_s
+        self.copy: DataFrame | None = None
         self.snapshot: DataFrame | None = None
+        self.loads = 0
         self.loaded_at = 0.0
         self.reload()
 
     def reload(self) -> None:
+        self.loads += 1
+        fresh = None
         try:
-            fresh = broadcast_if_small(self.load())
+            # Spark finds cached data by its plan; the number keeps a new copy from matching the old one.
+            fresh = self.load().withColumn("_load", F.lit(self.loads)).persist()
+            fresh.count()
+            snapshot = broadcast_if_small(fresh.drop("_load"))
         except Exception:
+            if fresh is not None:
+                fresh.unpersist()
             if self.snapshot is None:
                 raise
             return
-        old, self.snapshot, self.loaded_at = self.snapshot, fresh, time.monotonic()
-        if old is not None:
-            old.unpersist()
+        self.close()
+        self.copy, self.snapshot, self.loaded_at = fresh, snapshot, time.monotonic()
+
+    def close(self) -> None:
+        """Release the copy."""
+        if self.copy is not None:
+            self.copy.unpersist()
+            self.copy = None
 
     def enrich(self, batch: DataFrame) -> DataFrame:
         if time.monotonic() - self.loaded_at >= self.refresh_s:
@@ -116,11 +132,13 @@ def point_lookup(keys: DataFrame, key: str, schema: str, client_factory: Callabl
 class KeyedLookup:
     """Enrich each micro-batch by fetching only the keys it contains, behind a small cache.
 
-    Per batch, the distinct keys are looked up first in the cache (at most
-    ``cache_size`` keys, each kept ``ttl_s`` seconds) and the rest are fetched from the
-    store: a table store (``store`` returns a DataFrame) is semi-joined on those keys
-    only; a point-lookup store (``store`` is ``(schema, client_factory)``) gets batched
-    multi-gets for them.  A missing key gives nulls and never holds up its row.
+    The cache holds plain rows of at most ``cache_size`` keys, each for ``ttl_s`` seconds, so
+    a batch never builds on the plans of earlier ones.  Keys that are not cached are fetched
+    from the store, which has one row per key: a table store (``store`` returns a DataFrame)
+    is filtered by them; a point-lookup store (``store`` is ``(schema, client_factory)``)
+    gets batched multi-gets.  A batch with more new keys than the cache can hold is joined
+    with the store's rows of its keys instead and leaves the cache as it is.  A missing key
+    gives nulls and never holds up its row.
     """
 
     def __init__(self, store, key: str, cache_size: int = 10_000, ttl_s: float = 60.0):
@@ -128,33 +146,35 @@ class KeyedLookup:
         self.key = key
         self.cache_size = cache_size
         self.ttl_s = ttl_s
-        self.cache: DataFrame | None = None
+        self.cache: dict[object, tuple[float, Row]] = {}  # oldest first
+        self.schema: StructType | None = None
 
-    def _fresh_cache(self, now: float) -> DataFrame | None:
-        if self.cache is None:
-            return None
-        return self.cache.where(F.col("_cached_at") > F.lit(now - self.ttl_s))
+    def _fetch(self, keys: DataFrame, listed: list | None = None) -> DataFrame:
+        if isinstance(self.store, tuple):
+            schema, client_factory = self.store
+            return point_lookup(keys, self.key, schema, client_factory)
+        if listed is not None:
+            return self.store().where(F.col(self.key).isin(listed))
+        return self.store().join(keys, self.key, "left_semi")
 
     def enrich(self, batch: DataFrame) -> DataFrame:
         now = time.time()
+        self.cache = {k: entry for k, entry in self.cache.items() if entry[0] > now - self.ttl_s}
         keys = batch.select(self.key).where(F.col(self.key).isNotNull()).distinct()
-        cached = self._fresh_cache(now)
-        missing = keys if cached is None else keys.join(cached.select(self.key), self.key, "left_anti")
-        if isinstance(self.store, tuple):
-            schema, client_factory = self.store
-            fetched = point_lookup(missing, self.key, schema, client_factory)
-        else:
-            fetched = self.store().join(missing, self.key, "left_semi")
-        fetched = fetched.withColumn("_cached_at", F.lit(now))
-        known = fetched if cached is None else cached.unionByName(fetched)
-        known = known.persist()
-        enriched = batch.join(broadcast_if_small(known.drop("_cached_at"), self.cache_size * 2), self.key, "left")
-        newest = known.orderBy(F.col("_cached_at").desc()).limit(self.cache_size)
-        old, self.cache = self.cache, newest.persist()
-        self.cache.count()
-        if old is not None:
-            old.unpersist()
-        return enriched
+        unknown = keys.where(~F.col(self.key).isin(list(self.cache))) if self.cache else keys
+        asked = unknown.limit(self.cache_size + 1).collect()
+        if len(asked) > self.cache_size:
+            return batch.join(broadcast_if_small(self._fetch(keys)), self.key, "left")
+        known = [row for _, row in self.cache.values()]
+        if asked or self.schema is None:
+            fetched = self._fetch(batch.sparkSession.createDataFrame(asked, keys.schema), [r[0] for r in asked])
+            self.schema = fetched.schema
+            new = fetched.collect()
+            known += new
+            self.cache |= {row[self.key]: (now, row) for row in new}
+            for key in list(self.cache)[: -self.cache_size]:
+                del self.cache[key]
+        return batch.join(F.broadcast(batch.sparkSession.createDataFrame(known, self.schema)), self.key, "left")
 
     def batch_writer(self, write: Callable[[DataFrame, int], None]):
         def run(batch: DataFrame, batch_id: int) -> None:

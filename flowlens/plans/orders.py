@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.json import integer_text, number_text
 from flowlens.functions.time import bucket_start, local_day_from_ms
 from flowlens.operators.cleaning import is_object, parse_object
-from flowlens.operators.distinct import count_bitmaps, hll_merge_estimate, hll_sketches, id_bitmaps
+from flowlens.operators.distinct import hll_merge_estimate, hll_sketches
 from flowlens.operators.sequence import prefix_agg, row_index
 from flowlens.operators.windows import expand_panes, money, ms_pane_start_us, pane_start_us, top_n
 from flowlens.sources.tables import read_table, spread
@@ -140,10 +140,14 @@ def chained_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_buyers_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact distinct buyers per item from per-bucket bitmaps (mergeable with ``bitmap_or_agg``)."""
+    """Exact distinct buyers and orders per item.
+
+    An item has few buyers among all ids, so (item, buyer) pairs are much smaller than a
+    bitmap for each item; both levels of the count are combined before the shuffle.
+    """
     orders = order_records(spark, data_dir).where(F.col("item_id").isNotNull())
-    maps = id_bitmaps(orders, ["item_id"], F.col("user_id"), rows="orders")
-    return count_bitmaps(maps, ["item_id"], "buyers", rows="orders")
+    per_buyer = orders.groupBy("item_id", "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_buyer.groupBy("item_id").agg(F.count("user_id").alias("buyers"), F.sum("_n").alias("orders"))
 
 
 def distinct_buyers_approx(spark: SparkSession, data_dir: str) -> DataFrame:

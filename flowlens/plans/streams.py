@@ -67,11 +67,14 @@ def city_order_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "city_order_snapshot")
     snapshot = SnapshotLookup(lambda: city_dimension(spark, data_dir), "city_id", SNAPSHOT_REFRESH_S)
     write = overwrite_batch(f"{base}/rows")
-    run_to_end(
-        _city_stream(spark, data_dir)
-        .writeStream.option("checkpointLocation", f"{base}/checkpoint")
-        .foreachBatch(snapshot.batch_writer(lambda df, bid: write(df.select(*LOOKUP_COLUMNS), bid)))
-    )
+    try:
+        run_to_end(
+            _city_stream(spark, data_dir)
+            .writeStream.option("checkpointLocation", f"{base}/checkpoint")
+            .foreachBatch(snapshot.batch_writer(lambda df, bid: write(df.select(*LOOKUP_COLUMNS), bid)))
+        )
+    finally:
+        snapshot.close()
     return spark.read.parquet(f"{base}/rows").select(*LOOKUP_COLUMNS)
 
 

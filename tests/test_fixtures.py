@@ -334,7 +334,55 @@ def test_keyed_lookup_cache_is_bounded(spark):
     for _ in range(2):
         got = sorted((r["user_name"], r["city_name"]) for r in lookup.enrich(rows).collect())
         assert got == [(f"u{i}", f"c{i}") for i in range(1, 6)] + [("u7", None)]
-        assert lookup.cache.count() <= 2
+        assert len(lookup.cache) <= 2
+
+
+def test_bitmaps_of_parts_merge_to_exact_counts(spark):
+    from flowlens.operators.distinct import count_bitmaps, id_bitmaps, merge_bitmaps
+
+    rows = [(day, i * 1000) for day in (1, 2) for i in range(day * 10, day * 10 + 50)] + [(1, None)]
+    parts = id_bitmaps(spark.createDataFrame(rows, "day int, id long").withColumn("site", F.lit("a")), ["site", "day"], F.col("id"))
+    assert count_bitmaps(merge_bitmaps(parts, ["site"]), ["site"], "n").first()["n"] == 60
+
+
+def cached_data(spark) -> int:
+    return spark.sparkContext._jsc.getPersistentRDDs().size()
+
+
+def test_keyed_lookup_stays_steady_over_many_batches(spark):
+    from flowlens.operators.enrich import KeyedLookup
+
+    dim = spark.createDataFrame([(i, f"c{i}") for i in range(100)], "city_id int, city_name string")
+    asked = []
+
+    def store():
+        asked.append(1)
+        return dim
+
+    before, lookup = cached_data(spark), KeyedLookup(store, "city_id", cache_size=5)
+    for i in range(30):
+        found = lookup.enrich(spark.createDataFrame([(i // 2,), (None,), (1000,)], "city_id int"))
+        assert {(r["city_id"], r["city_name"]) for r in found.collect()} == {(i // 2, f"c{i // 2}"), (None, None), (1000, None)}
+        assert len(lookup.cache) <= 5
+    assert len(found._jdf.queryExecution().toString()) < 20_000
+    assert cached_data(spark) == before
+
+
+def test_snapshot_stays_in_memory_after_a_reload_from_files(spark, tmp_path):
+    from flowlens.operators.enrich import SnapshotLookup
+
+    path, before = str(tmp_path / "cities"), cached_data(spark)
+    orders = spark.createDataFrame([(1,)], "city_id int")
+    spark.createDataFrame([(1, "one")], "city_id int, city_name string").write.parquet(path)
+    snapshot = SnapshotLookup(lambda: spark.read.parquet(path), "city_id", refresh_s=0.0)
+    for name in ("two", "three"):
+        spark.createDataFrame([(1, name)], "city_id int, city_name string").write.mode("overwrite").parquet(path)
+        found = snapshot.enrich(orders)
+        assert found.first()["city_name"] == name
+        assert "InMemoryTableScan" in found._jdf.queryExecution().toString()
+        assert cached_data(spark) == before + 1
+    snapshot.close()
+    assert cached_data(spark) == before
 
 
 def test_routes_are_delivered_in_one_write(spark, tmp_path):
