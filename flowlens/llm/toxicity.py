@@ -59,9 +59,11 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
-def label_model(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def label_model(votes: np.ndarray, labels: np.ndarray, counts_for: np.ndarray) -> np.ndarray:
     """Posterior probability of the positive label from 0/1 votes (rows by voters).
 
+    Each row counts for as many as it was sampled from, so the prior is that of all rows.
+
     The model says how often each voter fires for either label.  Voters that agree beyond
     what the labels explain count for less, by their excess correlation.  A voter that does
     not fire abstains: insults of one language say nothing about another.
@@ -69,22 +71,26 @@ def label_model(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
     hit = (labels @ votes + 0.5) / (labels.sum() + 1)
     miss = ((1 - labels) @ votes + 0.5) / ((1 - labels).sum() + 1)
     rest = votes - np.outer(labels, hit) - np.outer(1 - labels, miss)
-    spread = np.sqrt((rest**2).mean(axis=0)) + 1e-9
-    excess = np.clip((rest.T @ rest) / len(rest) / np.outer(spread, spread), 0, 1)
+    spread = np.sqrt(np.average(rest**2, axis=0, weights=counts_for)) + 1e-9
+    excess = np.clip((rest.T * counts_for @ rest) / counts_for.sum() / np.outer(spread, spread), 0, 1)
     weight = 1 / np.where(excess > 0.3, excess, 0).sum(axis=0).clip(1)
-    odds = votes @ (weight * np.log(hit / miss)) + np.log(labels.mean() / (1 - labels.mean()))
+    prior = np.average(labels, weights=counts_for)
+    odds = votes @ (weight * np.log(hit / miss)) + np.log(prior / (1 - prior))
     return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def fit_linear(rows: list[np.ndarray], labels: np.ndarray, size: int, rounds: int = 300) -> np.ndarray:
+def fit_linear(
+    rows: list[np.ndarray], labels: np.ndarray, counts_for: np.ndarray, size: int, rounds: int = 300
+) -> np.ndarray:
     """Logistic regression on which words a row holds; the last weight is the constant."""
+    share = counts_for / counts_for.sum()
     owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     terms = np.concatenate([*rows, np.empty(0, np.int64)]).astype(np.int64)
     weights, speed = np.zeros(size + 1), np.zeros(size + 1)
     for _ in range(rounds):
         odds = np.bincount(owner, weights[terms], len(rows)) + weights[-1]
-        error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels
-        slope = np.r_[np.bincount(terms, error[owner], size), error.sum()] / len(rows) + 1e-5 * weights
+        error = share * (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels)
+        slope = np.r_[np.bincount(terms, error[owner], size), error.sum()] + 1e-5 * weights
         speed += slope**2
         weights -= 0.5 * slope / np.sqrt(speed + 1e-12)
     return weights
@@ -100,14 +106,22 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.weights[found].sum() + self.weights[-1], -30, 30))))
 
 
-def fit_toxicity(labelled: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> ToxicityModel:
+def label_counts(labelled: DataFrame) -> dict[int, int]:
+    return {int(r["toxic"]): r["count"] for r in labelled.where("toxic is not null").groupBy("toxic").count().collect()}
+
+
+def fit_toxicity(
+    labelled: DataFrame, rows_per_label: int = ROWS_PER_LABEL, totals: dict[int, int] | None = None
+) -> ToxicityModel:
     """Learn from columns doc_id, text and toxic (0 or 1), at most about ``rows_per_label`` of each.
 
     Labels choose the lexicon and give the share of toxic rows; the classifier's labels
     come from the votes.  Without rows of both labels every text scores near 0.
+    ``totals`` has the number of rows of each label if ``labelled`` is a sample itself.
     """
+    totals = totals or label_counts(labelled)
     sample = bounded_sample(labelled, "toxic", rows_per_label).select("text", "toxic").persist()
-    sizes = {int(r["toxic"]): r["count"] for r in sample.groupBy("toxic").count().collect()}
+    sizes = label_counts(sample)
     if len(sizes) < 2:
         sample.unpersist()
         return ToxicityModel({}, np.array([-10.0]))
@@ -131,8 +145,11 @@ def fit_toxicity(labelled: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> T
 
     seen = sample.mapInArrow(look, "held array<int>, votes array<boolean>, toxic double").collect()
     sample.unpersist()
-    posterior = label_model(np.array([r["votes"] for r in seen], float), np.array([r["toxic"] for r in seen]))
-    return ToxicityModel(terms, fit_linear([np.array(r["held"], np.int64) for r in seen], posterior, len(terms)))
+    labels = np.array([r["toxic"] for r in seen])
+    counts_for = np.where(labels == 1, totals[1] / sizes[1], totals[0] / sizes[0])
+    posterior = label_model(np.array([r["votes"] for r in seen], float), labels, counts_for)
+    held = [np.array(r["held"], np.int64) for r in seen]
+    return ToxicityModel(terms, fit_linear(held, posterior, counts_for, len(terms)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -150,7 +167,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = remainder(F.col("doc_id"), 4) == 2
     labelled = labels.where(~held_out & F.col("toxic").isNotNull())
     wanted = bounded_sample(labelled, "toxic", ROWS_PER_LABEL)
-    model = fit_toxicity(docs.join(F.broadcast(wanted), "doc_id"))
+    totals = label_counts(docs.select("doc_id").join(labelled, "doc_id"))
+    model = fit_toxicity(docs.join(F.broadcast(wanted), "doc_id"), totals=totals)
     found = score_toxicity(docs.withColumn("held_out", held_out), model)
     return found.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")).select(
         "doc_id", "held_out", "score", "predicted"
