@@ -1,8 +1,10 @@
 """Merkle-tree fingerprints of documents, built with SQL functions only.
 
-The leaves are the clauses of a paragraph (a line); paragraphs make up sections, which end
-at blank lines, and sections make up the root.  Equal roots mean equal texts; where roots
-differ, the differing branches show the edited sections, paragraphs and clauses.
+The leaves are pieces of clauses, cut where the words themselves say so, so that an edit
+changes only the pieces near it, also in text without punctuation or spaces.  Clauses make
+up paragraphs (lines), paragraphs make up sections, which end at blank lines, and sections
+make up the root.  Equal roots mean equal texts; where roots differ, the differing branches
+show the edited sections, paragraphs, clauses and pieces.
 """
 
 from __future__ import annotations
@@ -12,6 +14,10 @@ from pyspark.sql import functions as F
 
 # Every split keeps or implies its separator, so that no two texts give one tree.
 SECTION_END, PARAGRAPH_END, CLAUSE_END = r"(?<=\n\n)", r"(?<=\n)", r"(?<=[.,;:!?]) "
+# A piece has LEAST to MOST characters, if its clause has as many, and ends before a marked token.
+# A token ends after any character but a-z: after a space, or after each character of scripts without spaces.
+LEAST, MOST, TOKEN_END = 16, 96, r"(?s)(?<=[^a-z])(?=.)"
+PIECE = rf"(?s).{{{LEAST},{MOST}}}?(?=\n.{{{LEAST}}}|\z)|.{{1,{MOST}}}"
 SHORT = 8  # hexadecimal digits of a leaf in a fingerprint
 # Documents are put in order in runs of about this many, of which there are no more than MOST_RUNS.
 RUN_ROWS, MOST_RUNS = 2000, 1023
@@ -21,38 +27,53 @@ def _joined(children: Column) -> Column:
     return F.sha2(F.array_join(children, ","), 256)
 
 
+def _pieces(clause: Column) -> Column:
+    """Cut a clause before about every fourth token, chosen by hash.
+
+    Line feeds mark the tokens.  A clause has one at most, at its end, where no mark can stand.
+    """
+    marked = F.transform(
+        F.split(clause, TOKEN_END),
+        lambda token: F.when(F.hash(token).bitwiseAND(3) == 0, F.concat(F.lit("\n"), token)).otherwise(token),
+    )
+    pieces = F.regexp_extract_all(F.array_join(marked, ""), F.lit(PIECE), F.lit(0))
+    return F.when(F.length(clause) > LEAST, pieces).otherwise(F.array(clause))
+
+
 def merkle_tree(text: Column) -> Column:
-    """Leaf hashes as sections of paragraphs of clauses."""
+    """Leaf hashes as sections of paragraphs of clauses of pieces."""
     return F.transform(
         F.split(text, SECTION_END),
         lambda section: F.transform(
-            F.split(section, PARAGRAPH_END), lambda paragraph: F.transform(F.split(paragraph, CLAUSE_END), F.md5)
+            F.split(section, PARAGRAPH_END),
+            lambda paragraph: F.transform(F.split(paragraph, CLAUSE_END), lambda c: F.transform(_pieces(c), F.md5)),
         ),
     )
 
 
+def _shortened(pieces: Column) -> Column:
+    return F.array_join(F.transform(pieces, lambda piece: F.substring(piece, 1, SHORT)), ".")
+
+
 def fingerprint(text: Column) -> Column:
-    """The root's hash, then the shortened hash of every clause: ``root:leaf,leaf|leaf;leaf``.
+    """The root's hash, then the shortened hash of every piece: ``root:leaf.leaf,leaf|leaf;leaf``.
 
-    ``|`` separates paragraphs and ``;`` sections.  A null text counts as empty.
+    ``,`` separates clauses, ``|`` paragraphs and ``;`` sections.  A null text counts as empty.
     """
     tree = merkle_tree(F.coalesce(text, F.lit("")))
     parts = F.transform(
         tree,
         lambda section: F.struct(
-            _joined(F.transform(section, _joined)).alias("hash"),
-            F.array_join(
-                F.transform(section, lambda p: F.array_join(F.transform(p, lambda c: F.substring(c, 1, SHORT)), ",")),
-                "|",
-            ).alias("leaves"),
+            _joined(F.transform(section, lambda p: _joined(F.transform(p, _joined)))).alias("hash"),
+            F.array_join(F.transform(section, lambda p: F.array_join(F.transform(p, _shortened), ",")), "|").alias("leaves"),
         ),
     )
     return F.concat_ws(":", _joined(parts["hash"]), F.array_join(parts["leaves"], ";"))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of clauses that two fingerprints have in common, from 0 to 1; 1 for equal roots."""
-    leaves = [F.array_distinct(F.split(F.substring_index(f, ":", -1), "[,|;]")) for f in (one, other)]
+    """Share of pieces that two fingerprints have in common, from 0 to 1; 1 for equal roots."""
+    leaves = [F.array_distinct(F.split(F.substring_index(f, ":", -1), "[.,|;]")) for f in (one, other)]
     both = F.size(F.array_intersect(*leaves))
     return F.when(one == other, F.lit(1.0)).otherwise(2.0 * both / (F.size(leaves[0]) + F.size(leaves[1])))
 
