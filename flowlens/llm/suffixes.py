@@ -3,7 +3,8 @@
 Of each text only the suffixes at minimisers are kept: places whose short run of words has
 the smallest hash among its neighbours.  Every long passage holds one, at the same words in
 all of its copies.  Kept suffixes are sorted and compared with their neighbours, and matches
-are extended to the right and to the left.
+are extended to the right and to the left.  Copies that are neighbours in neither order, as
+others share more on one side, are found by hashes of the windows around a minimiser.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.sketches import count_keys, deal_blocks, totals_of
-from flowlens.llm.words import sorted_unique, text_chunks, whole_windows, window_hashes, word_hashes
+from flowlens.llm.words import mix, sorted_unique, text_chunks, whole_windows, window_hashes, word_hashes
 
 # A passage of LEAST_WORDS holds a minimiser, since RUN_WORDS + NEIGHBOURS - 1 is not more.
 LEAST_WORDS, RUN_WORDS, NEIGHBOURS = 50, 12, 24
@@ -41,10 +42,38 @@ def _common(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.where(same.all(axis=1), same.shape[1], (~same).argmax(axis=1))
 
 
+def _repeated_windows(keys: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows with a window of words around their minimiser that another row of the same key has too.
+
+    A window is as long as a context and holds the minimiser's whole run.  Also returns the
+    fewest and the most words that such a window has on the left.
+    """
+    size = right.shape[1]
+    places = np.arange(2 * size, dtype=np.uint64)
+    factors = mix(places, places) | np.uint64(1)
+    after, before = factors[:size], factors[size:]
+    sums = mix(keys.view(np.uint64), keys.view(np.uint64))
+    for i in range(size):
+        sums += right[:, i] * after[i]
+    fewest, most = np.full(len(keys), size), np.full(len(keys), -1)
+    for n in range(size - RUN_WORDS + 1):
+        whole = right[:, size - n - 1] != 0
+        if n:
+            sums += left[:, n - 1] * before[n - 1] - right[:, size - n] * after[size - n]
+            whole &= left[:, n - 1] != 0
+        rows = np.flatnonzero(whole)
+        rows = rows[np.argsort(sums[rows])]
+        same = np.flatnonzero(sums[rows[1:]] == sums[rows[:-1]])
+        held = rows[np.concatenate([same, same + 1])]
+        fewest[held], most[held] = np.minimum(fewest[held], n), n
+    rows = np.flatnonzero(most >= 0)
+    return rows, fewest[rows], most[rows]
+
+
 def shared_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     """Passages of ``least`` or more words that also stand elsewhere: (doc_id, start, end) in words.
 
-    Overlapping finds are not merged here.  Null and shorter texts share nothing; repeated
+    A find can join overlapping passages that stand in different places; not all are merged here.  Null and shorter texts share nothing; repeated
     rows share everything.
     """
     blocks = deal_blocks(docs)
@@ -85,7 +114,8 @@ def shared_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
         left, right = (
             np.frombuffer(b"".join(table[c].to_pylist()), np.uint32).reshape(-1, least) for c in ("left", "right")
         )
-        rows, starts, ends = [], [], []
+        repeated, fewest, most = _repeated_windows(keys, left, right)
+        rows, starts, ends = [repeated], [at[repeated] - most], [at[repeated] - fewest + least]
         for side in (right, left):
             order = np.lexsort((np.ascontiguousarray(side.astype(">u4")).view(sides).ravel(), keys))
             one, two = order[:-1], order[1:]
