@@ -143,20 +143,25 @@ def codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
+def _ids(texts: pa.Array, model: bytes) -> pa.Array:
+    encode = codec(model).encode
+    found = [encode(text) for text in texts.to_pylist()]
+    ends = np.cumsum([0, *map(len, found)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
+
+def _texts(ids: pa.Array, model: bytes) -> pa.Array:
+    decode = codec(model).decode
+    return pa.array([decode(one.values.tolist() if one.is_valid else []) for one in ids], pa.string())
+
+
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """Add ``token_ids``, the ids of ``text`` without marks for its begin and end.
 
     Null and empty texts have none.  Repeated rows are encoded alike, and an input column
     named token_ids is replaced.
     """
-
-    def ids_of(batch: pa.RecordBatch) -> list[pa.Array]:
-        encode = codec(model).encode
-        found = [encode(text) for text in batch["text"].to_pylist()]
-        ends = np.cumsum([0, *map(len, found)]) // 4
-        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))]
-
-    return add_columns(docs, "token_ids array<int>", ids_of)
+    return add_columns(docs, "token_ids array<int>", lambda batch: [_ids(batch["text"], model)])
 
 
 def decode_ids(df: DataFrame, model: bytes) -> DataFrame:
@@ -164,12 +169,17 @@ def decode_ids(df: DataFrame, model: bytes) -> DataFrame:
 
     An input column named decoded is replaced.  Ids that the model lacks fail the job.
     """
+    return add_columns(df, "decoded string", lambda batch: [_texts(batch["token_ids"], model)])
+
+
+def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
+    """Both columns of ``encode_texts`` and ``decode_ids`` in one pass."""
 
-    def texts_of(batch: pa.RecordBatch) -> list[pa.Array]:
-        decode = codec(model).decode
-        return [pa.array([decode(ids.values.tolist() if ids.is_valid else []) for ids in batch["token_ids"]], pa.string())]
+    def both(batch: pa.RecordBatch) -> list[pa.Array]:
+        ids = _ids(batch["text"], model)
+        return [ids, _texts(ids, model)]
 
-    return add_columns(df, "decoded string", texts_of)
+    return add_columns(docs, "token_ids array<int>, decoded string", both)
 
 
 def read_model(name: str = "piece_bpe_32k.model", folder: str | None = None) -> bytes:
@@ -180,9 +190,8 @@ def read_model(name: str = "piece_bpe_32k.model", folder: str | None = None) ->
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's ids, and a digest of the text decoded from them."""
-    model = read_model()
-    encoded = encode_texts(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), model)
-    return decode_ids(encoded.drop("text"), model).select(
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return encode_and_decode(docs, read_model()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
