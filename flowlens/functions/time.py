@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 MS_PER_DAY = 86_400_000
 # Days before or after 1970 that have a date: about 2.7 million years.
 MOST_DAYS = 1_000_000_000
+# Milliseconds before or after 1970 that have a timestamp, with room for a window around them.
+MOST_MS = 9_223_000_000_000_000
 
 
 def floor_div(a: Column, b: int) -> Column:
@@ -15,6 +17,11 @@ def floor_div(a: Column, b: int) -> Column:
     return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("long")
 
 
+def timestamp_from_ms(ms: Column) -> Column:
+    """The timestamp of epoch milliseconds; null for times that no timestamp can hold."""
+    return F.when(ms.between(-MOST_MS, MOST_MS), F.timestamp_millis(ms))
+
+
 def local_day_from_ms(ms: Column, utc_offset_hours: int = 8) -> Column:
     """``yyyy-MM-dd`` date of epoch milliseconds at a fixed UTC offset (UTC+8 by default).
 

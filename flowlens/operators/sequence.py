@@ -4,8 +4,8 @@ Running totals, row numbers, "the next row of this key" and activity segments al
 need a key's rows in order.  A plain ``Window.partitionBy(key)`` sends every row of a
 key to one task, so a key holding a third of the data would stall the job.
 
-Here each hot key is cut into *runs*: contiguous ranges of its first order column,
-sized to about ``flowlens.sequence.rowsPerRun`` rows.  Windows are evaluated per
+Here each hot key is cut into *runs*: contiguous ranges of its order, cut by row counts
+so that none exceeds twice ``flowlens.sequence.rowsPerRun`` rows.  Windows are evaluated per
 ``(key, run)``, each run's totals are scanned per key over the (few) runs, and the
 carry from earlier runs is joined back on ``(key, run)``.  Keys below the threshold
 keep a single run, so the common case is one ordinary window.
@@ -21,15 +21,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.functions.time import floor_div
+from flowlens.operators.joins import broadcast_if_small
+from flowlens.sources.tables import stored_table
 
 RUN_ROWS_CONF = "flowlens.sequence.rowsPerRun"
 DEFAULT_RUN_ROWS = 2_000_000
-# Hot-key boundaries are broadcast when there are at most this many hot keys;
-# beyond it they are joined with a shuffle (AQE splits the skewed side).
-BROADCAST_HOT_KEYS = 200_000
-# Run number for rows whose first order column is null: after every other run.
-LAST_RUN = 2**62
+# A run is cut into at most this many pieces at a time, at quantiles that are this exact (one in ...).
+PIECES, QUANTILE_ACCURACY = 64, 2_000
+# Runs are cut again at most so often; their numbers then still fit 64 bits.
+MOST_CUTS = 8
 
 KINDS = ("sum", "count", "max", "min", "first")
 
@@ -66,59 +66,53 @@ def _run_rows(df: DataFrame, run_rows: int | None) -> int:
 def split_runs(df: DataFrame, keys: list[str], order: list[str], run_rows: int | None = None) -> Runs:
     """Add ``_run``, a per-key run number that grows with the key's order.
 
-    A hot key's rows are placed on a position made of its first two order columns
-    (``(o1 - min o1) * span(o2) + (o2 - min o2)``, exact in decimal), so a key whose rows
-    share one first-order value is still cut; runs are equal-width ranges of that position.
+    A run with more than twice the wanted rows is cut at quantiles of its first order column that
+    tells its rows apart, and so are the pieces, until no run is larger.  Only identical copies of
+    one row cannot be told apart.
     """
     limit = _run_rows(df, run_rows)
-    first = _as_long(df, order[0])
-    second = _as_long(df, order[1]) if len(order) > 1 else F.lit(0).cast("long")
-    stats = (
-        df.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min(first).alias("_lo"),
-            F.max(first).alias("_hi"),
-            F.min(second).alias("_lo2"),
-            F.max(second).alias("_hi2"),
-        )
-        .where(F.col("_n") > limit)
-    )
-    big = "decimal(38,0)"
-    span2 = (F.coalesce(F.col("_hi2") - F.col("_lo2"), F.lit(0)) + 1).cast(big)
-    top = (F.col("_hi") - F.col("_lo")).cast(big) * span2 + span2
-    # Each hot key gets ceil(rows / limit) runs of equal width in its position.
-    width = F.floor(top / F.ceil(F.col("_n") / F.lit(limit))).cast(big) + 1
-    stats = stats.select(*keys, "_lo", "_lo2", span2.alias("_span2"), width.alias("_width"))
-
-    def position(lo, lo2, span):
-        offset2 = F.coalesce(second - lo2, span - 1).cast(big)
-        return (first - lo).cast(big) * span + offset2
-
-    if not keys:
-        row = stats.first()
-        if row is None:
-            return Runs(df.withColumn("_run", F.lit(0).cast("long")), keys, order, False)
-        pos = position(F.lit(row["_lo"]), F.lit(row["_lo2"]), F.lit(row["_span2"]).cast(big))
-        run = F.when(first.isNull(), F.lit(LAST_RUN)).otherwise(F.floor(pos / F.lit(row["_width"]).cast(big)))
-        return Runs(df.withColumn("_run", run.cast("long")), keys, order, True)
-
-    stats = stats.persist()
-    hot = stats.count()
-    if hot == 0:
-        stats.unpersist()
-        return Runs(df.withColumn("_run", F.lit(0).cast("long")), keys, order, False)
-    side = F.broadcast(stats) if hot <= BROADCAST_HOT_KEYS else stats
-    joined = df.join(side, keys, "left")
-    pos = position(F.col("_lo"), F.col("_lo2"), F.col("_span2"))
-    run = (
-        F.when(first.isNull(), F.lit(LAST_RUN))
-        .when(F.col("_lo").isNull(), F.lit(0))
-        .otherwise(F.floor(pos / F.col("_width")))
-    )
-    return Runs(
-        joined.withColumn("_run", run.cast("long")).drop("_lo", "_lo2", "_span2", "_width"), keys, order, True
+    part = [*keys, "_run"]
+    df = df.withColumn("_run", F.lit(0).cast("long"))
+    split = False
+    for _ in range(MOST_CUTS):
+        heavy = df.groupBy(*part).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 2 * limit)
+        if not heavy.limit(1).count():
+            break
+        cuts = stored_table(_cut_points(df, part, order, heavy, limit), "runs")
+        if not cuts.limit(1).count():
+            break
+        df, split = _cut(df, part, order, cuts), True
+    return Runs(df, keys, order, split)
+
+
+def _cut_points(df: DataFrame, part: list[str], order: list[str], heavy: DataFrame, limit: int) -> DataFrame:
+    """For each heavy run, the number of the order column to cut it by and ascending values of that column."""
+    shares = [i / PIECES for i in range(1, PIECES)]
+    rows = df.join(broadcast_if_small(heavy), part)
+    found = []
+    for i, name in enumerate(order):
+        value = _as_long(df, name)
+        differ = (F.min(value) < F.max(value)) | F.count(value).between(1, F.count(F.lit(1)) - 1)
+        values = F.percentile_approx(value, shares, QUANTILE_ACCURACY)
+        found.append(F.when(differ, F.struct(F.lit(i).alias("_by"), values.alias("_at"))))
+    cuts = rows.groupBy(*part, "_n").agg(F.coalesce(*found).alias("_cut")).where("_cut is not null")
+    # Of the quantiles, as many stay as give pieces of about the wanted size.
+    step = F.greatest(F.floor(F.lit(PIECES * limit) / F.col("_n")), F.lit(1))
+    kept = F.filter("_cut._at", lambda _, i: (i + 1) % step == 0)
+    return cuts.select(*part, "_cut._by", F.array_distinct(kept).alias("_at"))
+
+
+def _cut(df: DataFrame, part: list[str], order: list[str], cuts: DataFrame) -> DataFrame:
+    """Number the pieces: rows between two cut points, rows equal to one, and rows without a value last."""
+    value = F.coalesce(*[F.when(F.col("_by") == i, _as_long(df, name)) for i, name in enumerate(order)])
+    before = F.size(F.filter("_at", lambda at: at < F.col("_value")))
+    piece = (
+        F.when(F.col("_by").isNull(), 0)
+        .when(F.col("_value").isNull(), 2 * F.size("_at") + 1)
+        .otherwise(2 * before + F.array_contains("_at", F.col("_value")).cast("int"))
     )
+    joined = df.join(broadcast_if_small(cuts), part, "left").withColumn("_value", value)
+    return joined.withColumn("_run", F.col("_run") * 2 * (PIECES + 1) + piece).drop("_by", "_at", "_value")
 
 
 def _order_key(order: list[str]) -> Column:

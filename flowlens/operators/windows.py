@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlens.functions.time import MOST_MS
+
 
 def pane_start_us(ts: Column, slide_us: int) -> Column:
     """Epoch-aligned pane (micros) holding a timestamp."""
@@ -19,7 +21,8 @@ def pane_start_us(ts: Column, slide_us: int) -> Column:
 
 
 def ms_pane_start_us(ms: Column, slide_us: int) -> Column:
-    us = ms.cast("long") * 1000
+    """The pane holding epoch milliseconds; null for times that no timestamp can hold."""
+    us = F.when(ms.between(-MOST_MS, MOST_MS), ms.cast("long") * 1000)
     return us - F.pmod(us, F.lit(slide_us))
 
 
@@ -54,5 +57,5 @@ def top_n(df: DataFrame, partition: list[str], order: list[Column], n: int, rank
 
 
 def money(price: Column) -> Column:
-    """A price in cents precision, rounded half-up."""
-    return price.cast("decimal(18,2)")
+    """A price in cents precision, rounded half-up; null for one of 16 digits or more before the point."""
+    return price.try_cast("decimal(18,2)")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.json import integer_text, number_text
-from flowlens.functions.time import bucket_start, local_day_from_ms
+from flowlens.functions.time import MOST_MS, bucket_start, local_day_from_ms
 from flowlens.operators.cleaning import is_object, parse_object
 from flowlens.operators.distinct import hll_merge_estimate, hll_sketches
 from flowlens.operators.sequence import prefix_agg, row_index
@@ -62,6 +62,12 @@ def order_records_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_price_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose price is too large, or no finite number, to be an amount of money."""
+    orders = order_records(spark, data_dir)
+    return orders.where(F.col("price").isNotNull() & money(F.col("price")).isNull())
+
+
 def user_window_spend(orders: DataFrame, time_pane_us) -> DataFrame:
     """Spend, order count and first order per user and sliding window.
 
@@ -77,16 +83,19 @@ def user_window_spend(orders: DataFrame, time_pane_us) -> DataFrame:
     )
     windows = expand_panes(panes, "_pane", WINDOW_US, SLIDE_US)
     return windows.groupBy("window_start", "window_end", "user_id").agg(
-        F.sum("_spend").cast("decimal(18,2)").alias("spend"),
+        F.sum("_spend").try_cast("decimal(18,2)").alias("spend"),
         F.sum("_orders").cast("long").alias("orders"),
         F.min("_first").alias("_first"),
     )
 
 
 def top_spenders_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per 600 s window sliding by 20 s of arrival time, the ten users who spent most."""
+    """Per 600 s window sliding by 20 s of arrival time, the ten users who spent most.
+
+    Prices too large for an amount of money count nowhere; see ``order_price_rejects``.
+    """
     orders = order_records_with_arrival(spark, data_dir).where(
-        F.col("user_id").isNotNull() & F.col("price").isNotNull()
+        F.col("user_id").isNotNull() & money(F.col("price")).isNotNull()
     )
     spend = user_window_spend(orders, pane_start_us(F.col("broker_ts"), SLIDE_US))
     ranked = top_n(spend, ["window_start"], [F.col("spend").desc(), F.col("user_id").asc()], TOP_N)
@@ -112,11 +121,16 @@ def top_orders_per_window(spark: SparkSession, data_dir: str, n: int = TOP_N) ->
 
 
 def sliding_spend_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend per user over 600 s event-time windows sliding by 20 s; nothing is late."""
+    """Spend per user over 600 s event-time windows sliding by 20 s; nothing is late.
+
+    Times that no timestamp can hold are in no window, and prices too large for an amount of
+    money count nowhere; see ``order_price_rejects``.
+    """
+    pane = ms_pane_start_us(F.col("ts_ms"), SLIDE_US)
     orders = order_records_with_arrival(spark, data_dir).where(
-        F.col("user_id").isNotNull() & F.col("price").isNotNull() & F.col("ts_ms").isNotNull()
+        F.col("user_id").isNotNull() & money(F.col("price")).isNotNull() & pane.isNotNull()
     )
-    spend = user_window_spend(orders, ms_pane_start_us(F.col("ts_ms"), SLIDE_US))
+    spend = user_window_spend(orders, pane)
     return spend.select(
         "window_start", "window_end", "user_id", "spend", "orders",
         F.col("_first.item_id").alias("first_item_id"), F.col("_first.city").alias("first_city"),
@@ -130,7 +144,7 @@ def chained_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     bucket = bucket_start(at, CHAIN_BUCKET_MS)
     return spend.groupBy(bucket.alias("bucket_start")).agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.sum("spend").cast("decimal(18,2)").alias("total_spend"),
+        F.sum("spend").try_cast("decimal(18,2)").alias("total_spend"),
         F.max("spend").cast("decimal(18,2)").alias("top_spend"),
     ).select(
         "bucket_start",
@@ -238,6 +252,10 @@ ORDER_RECORDS_SQL = (
     "WITH " + ORDERS_CTE + "SELECT kafka_partition, kafka_offset, user_id, item_id, city, price, ts_ms FROM orders"
 )
 
+ORDER_PRICE_REJECTS_SQL = (
+    "SELECT * FROM (" + ORDER_RECORDS_SQL + ") WHERE price IS NOT NULL AND try_cast(price AS DECIMAL(18,2)) IS NULL"
+)
+
 _WINDOWS = f"""
   CROSS JOIN range(0, {WINDOW_US // SLIDE_US}) AS k(k)
 """
@@ -248,7 +266,7 @@ TOP_SPENDERS_LIVE_SQL = (
     + f""",
 w AS (
   SELECT epoch_us(broker_ts) // {SLIDE_US} * {SLIDE_US} - k * {SLIDE_US} AS ws, user_id, price
-  FROM orders {_WINDOWS} WHERE user_id IS NOT NULL AND price IS NOT NULL
+  FROM orders {_WINDOWS} WHERE user_id IS NOT NULL AND try_cast(price AS DECIMAL(18,2)) IS NOT NULL
 ),
 s AS (SELECT ws, user_id, sum(price::DECIMAL(18,2))::DECIMAL(18,2) AS spend FROM w GROUP BY ws, user_id),
 r AS (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY spend DESC, user_id) AS rank FROM s)
@@ -278,7 +296,7 @@ SLIDING_SPEND_PER_USER_SQL = (
     + f""",
 w AS (
   SELECT (ts_ms * 1000) // {SLIDE_US} * {SLIDE_US} - k * {SLIDE_US} AS ws, *
-  FROM orders {_WINDOWS} WHERE user_id IS NOT NULL AND price IS NOT NULL AND ts_ms IS NOT NULL
+  FROM orders {_WINDOWS} WHERE user_id IS NOT NULL AND try_cast(price AS DECIMAL(18,2)) IS NOT NULL AND ts_ms BETWEEN -{MOST_MS} AND {MOST_MS}
 )
 SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + {WINDOW_US}) AS window_end, user_id,
        sum(price::DECIMAL(18,2))::DECIMAL(18,2) AS spend, count(*) AS orders,

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.json import integer_text
+from flowlens.functions.time import timestamp_from_ms
 from flowlens.operators.sequence import prefix_agg
 from flowlens.sources.tables import read_table
 
 WINDOW_MS = 5_000
 DELAY_MS = 5_000
-# The range of milliseconds that a timestamp can hold.
-MOST_MS = (2**63 - 1) // 1000
 
 
 def parse_ticks(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -28,7 +27,7 @@ def parse_ticks(lines: DataFrame, line: str = "line") -> DataFrame:
         "*",
         F.when(valid, F.substring_index(text, ",", 1)).alias("key"),
         F.when(valid, ms).alias("ms"),
-        F.when(valid & ms.between(-MOST_MS, MOST_MS), F.timestamp_millis(ms)).alias("event_ts"),
+        F.when(valid, timestamp_from_ms(ms)).alias("event_ts"),
         valid.alias("valid"),
     )
 
@@ -52,24 +51,27 @@ def watermarked_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     valid = parse_tick_lines(spark, data_dir).where(F.col("valid"))
     marked = prefix_agg(valid, [], ["line_no"], {"_max": ("max", F.col("ms"))}, inclusive=False)
-    window_start = F.col("ms") - F.pmod(F.col("ms"), F.lit(WINDOW_MS))
+    window_start = F.try_subtract("ms", F.pmod(F.col("ms"), F.lit(WINDOW_MS)))
     return (
-        marked.withColumn("watermark_ms", F.col("_max") - F.lit(DELAY_MS))
+        marked.withColumn("watermark_ms", F.try_subtract("_max", F.lit(DELAY_MS)))
         .withColumn("_ws", window_start)
         .withColumn(
-            "late", F.coalesce(F.col("_ws") + F.lit(WINDOW_MS - 1) <= F.col("watermark_ms"), F.lit(False))
+            "late", F.coalesce(F.try_add("_ws", F.lit(WINDOW_MS - 1)) <= F.col("watermark_ms"), F.lit(False))
         )
         .drop("_max")
     )
 
 
 def tick_min_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per key and 5 s window, the earliest tick among rows that were not late."""
+    """Per key and 5 s window, the earliest tick among rows that were not late.
+
+    A window beyond the range of timestamps has no ``window_start``.
+    """
     kept = watermarked_ticks(spark, data_dir).where(~F.col("late"))
     grouped = kept.groupBy("key", "_ws").agg(F.min(F.struct("ms", "line_no")).alias("_m"))
     return grouped.select(
         "key",
-        F.timestamp_millis("_ws").alias("window_start"),
+        timestamp_from_ms(F.col("_ws")).alias("window_start"),
         F.col("_m.ms").alias("min_ms"),
         F.col("_m.line_no").alias("min_line_no"),
     )

@@ -27,9 +27,9 @@ TOP = 10
 
 def window_spend_stream(orders: DataFrame, time: str = "broker_ts") -> DataFrame:
     """Spend per sliding window and user; ``orders`` has user_id, price and ``time``."""
-    rows = orders.where(F.col("user_id").isNotNull() & F.col("price").isNotNull())
+    rows = orders.where(F.col("user_id").isNotNull() & money(F.col("price")).isNotNull())
     grouped = rows.withWatermark(time, DISORDER).groupBy(F.window(time, WINDOW, SLIDE).alias("w"), "user_id")
-    spend = grouped.agg(F.sum(money(F.col("price"))).cast("decimal(18,2)").alias("spend"))
+    spend = grouped.agg(F.sum(money(F.col("price"))).try_cast("decimal(18,2)").alias("spend"))
     return spend.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "user_id", "spend")
 
 

@@ -4,8 +4,9 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
-from flowlens.operators.sequence import RUN_ROWS_CONF
+from flowlens.operators.sequence import RUN_ROWS_CONF, split_runs
 from flowlens.plans import clicks, events, keyed, orders, ticks
 from tests.oracle import assert_same
 
@@ -50,13 +51,25 @@ def test_hot_key_plan_partitions_by_run(spark, sf001, tiny_runs):
 
 
 def test_many_hot_keys_are_shuffle_joined(spark, sf001, tiny_runs, monkeypatch):
-    from flowlens.operators import sequence
+    from flowlens.operators import joins
 
-    monkeypatch.setattr(sequence, "BROADCAST_HOT_KEYS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
     assert_same(keyed.running_sum(spark, sf001), sf001, keyed.RUNNING_SUM_SQL)
     assert_same(events.pay_order_status(spark, sf001), sf001, events.PAY_ORDER_STATUS_SQL)
 
 
+def test_no_run_is_larger_than_twice_the_limit(spark):
+    # Made-up hot key: outliers at both ends, one time shared by many rows, and rows without a time.
+    times = [-(2**63), 2**63 - 1, *range(3000), *[1500] * 3000, *[None] * 1000]
+    rows = spark.createDataFrame([(1, t, i) for i, t in enumerate(times)] + [(2, 5, 0), (None, None, 0)], "k int, t long, seq long")
+    runs = split_runs(rows, ["k"], ["t", "seq"], run_rows=100)
+    found = runs.df.groupBy("k", "_run").agg(F.count(F.lit(1)).alias("n"), F.min("t").alias("low"), F.max("t").alias("high")).collect()
+    assert runs.split and max(r["n"] for r in found) <= 200 and sum(r["n"] for r in found) == len(times) + 2
+    ranges = [(r["low"], r["high"]) for r in sorted(found, key=lambda r: r["_run"]) if r["k"] == 1]
+    known = [r for r in ranges if r[0] is not None]
+    assert ranges[: len(known)] == known and all(a[1] <= b[0] for a, b in zip(known, known[1:], strict=False))
+
+
 def test_large_dimensions_are_shuffle_joined(spark, sf001, monkeypatch):
     from flowlens.operators import joins
     from flowlens.plans import cities

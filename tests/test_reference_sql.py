@@ -17,7 +17,7 @@ JOBS = {
         "keyed_daily_totals",
     ],
     orders: [
-        "order_records", "order_records_rejects", "top_spenders_live", "top_orders_per_window", "sliding_spend_per_user",
+        "order_records", "order_records_rejects", "order_price_rejects", "top_spenders_live", "top_orders_per_window", "sliding_spend_per_user",
         "chained_window_totals", "distinct_buyers_exact", "daily_top_items",
     ],
     events: [
