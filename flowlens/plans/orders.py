@@ -89,17 +89,30 @@ def user_window_spend(orders: DataFrame, time_pane_us) -> DataFrame:
     )
 
 
+def spend_per_pane(orders: DataFrame, slide_us: int = SLIDE_US) -> DataFrame:
+    """What each user spent in each interval of arrival time; parts of a log add up."""
+    paid = orders.where(F.col("user_id").isNotNull() & money(F.col("price")).isNotNull())
+    return paid.groupBy("user_id", pane_start_us(F.col("broker_ts"), slide_us).alias("pane")).agg(
+        F.sum(money(F.col("price"))).alias("spend")
+    )
+
+
+def spender_boards(panes: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The ``n`` users who spent most in each sliding window, from one or more rows a user and pane."""
+    windows = expand_panes(panes.groupBy("user_id", "pane").agg(F.sum("spend").alias("spend")), "pane", WINDOW_US, SLIDE_US)
+    spend = windows.groupBy("window_start", "window_end", "user_id").agg(
+        F.sum("spend").try_cast("decimal(18,2)").alias("spend")
+    )
+    ranked = top_n(spend, ["window_start"], [F.col("spend").desc(), F.col("user_id").asc()], n)
+    return ranked.select("window_start", "window_end", F.col("rank").cast("int"), "user_id", "spend")
+
+
 def top_spenders_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 600 s window sliding by 20 s of arrival time, the ten users who spent most.
 
     Prices too large for an amount of money count nowhere; see ``order_price_rejects``.
     """
-    orders = order_records_with_arrival(spark, data_dir).where(
-        F.col("user_id").isNotNull() & money(F.col("price")).isNotNull()
-    )
-    spend = user_window_spend(orders, pane_start_us(F.col("broker_ts"), SLIDE_US))
-    ranked = top_n(spend, ["window_start"], [F.col("spend").desc(), F.col("user_id").asc()], TOP_N)
-    return ranked.select("window_start", "window_end", F.col("rank").cast("int"), "user_id", "spend")
+    return spender_boards(spend_per_pane(order_records_with_arrival(spark, data_dir)))
 
 
 def top_orders_per_window(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:

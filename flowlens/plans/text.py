@@ -51,19 +51,31 @@ def sliding_words(lines: DataFrame, time: str, line: str = "line") -> DataFrame:
     fan out to the five windows of each pane.  On a stream (add a watermark on ``time``
     for append mode) the single windowed aggregation Spark supports is used.
     """
-    words = lines.select(F.col(time), F.explode(java_split(F.col(line), ASCII_SPACE)).alias("word"))
     if lines.isStreaming:
+        words = split_words(lines, time, line)
         counted = words.groupBy(F.window(time, WORD_WINDOW, WORD_SLIDE).alias("w"), "word").agg(
             F.count(F.lit(1)).alias("count")
         )
         return counted.select(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"
         )
-    panes = words.groupBy("word", pane_start_us(F.col(time), SLIDE_US).alias("_pane")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    windows = expand_panes(panes, "_pane", WINDOW_US, SLIDE_US)
-    return windows.groupBy("window_start", "window_end", "word").agg(F.sum("_n").cast("long").alias("count"))
+    return words_per_window(words_per_pane(lines, time, line))
+
+
+def split_words(lines: DataFrame, time: str, line: str = "line") -> DataFrame:
+    return lines.select(F.col(time), F.explode(java_split(F.col(line), ASCII_SPACE)).alias("word"))
+
+
+def words_per_pane(lines: DataFrame, time: str, line: str = "line") -> DataFrame:
+    """How often each word came in each second; parts of the input add up."""
+    words = split_words(lines, time, line)
+    return words.groupBy("word", pane_start_us(F.col(time), SLIDE_US).alias("pane")).agg(F.count(F.lit(1)).alias("count"))
+
+
+def words_per_window(panes: DataFrame) -> DataFrame:
+    """Counts per sliding window, from one or more rows a word and pane."""
+    windows = expand_panes(panes.groupBy("word", "pane").agg(F.sum("count").alias("count")), "pane", WINDOW_US, SLIDE_US)
+    return windows.groupBy("window_start", "window_end", "word").agg(F.sum("count").cast("long").alias("count"))
 
 
 def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,11 @@ def stream_folder(
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` of a data folder as a stream that ends with its input."""
-    return stream_folder(spark, data_dir, f"{name}.parquet", max_files_per_trigger)
+    """Read table ``name`` of a data folder as a stream; the table may be one file or a folder of files.
+
+    The path is a pattern, since Spark starts no stream on the plain path of a single file.
+    """
+    return stream_folder(spark, f"{table_path(data_dir, name)[:-1]}[t]", None, max_files_per_trigger)
 
 
 def spread(df: DataFrame) -> DataFrame:

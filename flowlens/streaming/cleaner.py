@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,7 +20,17 @@ def start_click_cleaner(raw_stream: DataFrame, rows_path: str, rejects_path: str
     batch overwrites.  With the checkpoint, a stopped
     query restarts after its last committed batch, so nothing is lost or written twice.
     """
-    parsed = parse_object(raw_stream.where(click_prefilter(F.col("payload"))), "payload", CLICK_FIELDS)
+    return parse_clicks(raw_stream).writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        write_parsed(rows_path, rejects_path)
+    )
+
+
+def parse_clicks(raw: DataFrame) -> DataFrame:
+    return parse_object(raw.where(click_prefilter(F.col("payload"))), "payload", CLICK_FIELDS)
+
+
+def write_parsed(rows_path: str, rejects_path: str) -> Callable[[DataFrame, int], None]:
+    """Write the kept rows and the rejects of a batch of parsed lines, each to its own table."""
 
     def write_rows(batch: DataFrame, batch_id: int) -> None:
         overwrite_batch(rows_path)(split_parsed(batch).rows, batch_id)
@@ -26,6 +38,4 @@ def start_click_cleaner(raw_stream: DataFrame, rows_path: str, rejects_path: str
     def write_rejects(batch: DataFrame, batch_id: int) -> None:
         overwrite_batch(rejects_path)(split_parsed(batch).rejects, batch_id)
 
-    return parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        fan_out(write_rows, write_rejects)
-    )
+    return fan_out(write_rows, write_rejects)
