@@ -16,7 +16,7 @@ must be identical copies; they are then interchangeable.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -178,6 +178,11 @@ def prefix_on_runs(
     ``aggs`` maps an output name to ``(kind, column)`` with kind one of sum, count, max,
     min or first.  ``inclusive=False`` aggregates the rows strictly before each row.
     """
+    return scan_runs(runs, aggs, inclusive).df.drop("_run")
+
+
+def scan_runs(runs: Runs, aggs: dict[str, tuple[str, Column]], inclusive: bool = True) -> Runs:
+    """``prefix_on_runs`` for one of several scans: the result can be scanned again as it is."""
     tmp = {name: f"_v_{name}" for name in aggs}
     base = runs.df.withColumns({tmp[n]: col for n, (_, col) in aggs.items()})
     end = Window.currentRow if inclusive else -1
@@ -187,7 +192,7 @@ def prefix_on_runs(
     )
     if not runs.split:
         out = out.withColumnsRenamed({f"_l_{n}": n for n in aggs})
-        return out.drop(*tmp.values(), "_run")
+        return replace(runs, df=out.drop(*tmp.values()))
 
     totals = base.groupBy(*runs.part).agg(
         *[_total(kind, F.col(tmp[n]), runs.order).alias(f"_t_{n}") for n, (kind, _) in aggs.items()]
@@ -208,7 +213,7 @@ def prefix_on_runs(
         }
     )
     drop = list(tmp.values()) + [f"_l_{n}" for n in aggs] + [f"_c_{n}" for n in aggs]
-    return result.drop(*drop, "_prev_runs", "_run")
+    return replace(runs, df=result.drop(*drop, "_prev_runs"))
 
 
 def prefix_agg(

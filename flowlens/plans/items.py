@@ -93,6 +93,28 @@ FROM even_items a JOIN odd_items b ON a.name = b.name
 """
 
 
+STREAM_JOIN_WITHIN_QUERY = STREAM_JOIN_QUERY + """
+  AND a.emitted_at > b.emitted_at - INTERVAL 24 HOURS AND a.emitted_at < b.emitted_at + INTERVAL 24 HOURS
+"""
+
+ITEM_NAME_JOIN_WITHIN_SQL = (
+    ITEM_NAME_JOIN_SQL
+    + "  AND a.emitted_at > b.emitted_at - INTERVAL 24 HOURS AND a.emitted_at < b.emitted_at + INTERVAL 24 HOURS"
+)
+
+
+def item_name_join_within_stream(items: DataFrame, disorder: str = "0 seconds") -> DataFrame:
+    """The even/odd name join for items emitted less than 24 hours apart.
+
+    With the time bound, an item is forgotten once the watermark, ``disorder`` behind the newest
+    item, is a day past it.  Items that come later than that behind others are dropped.
+    """
+    items = items.withWatermark("emitted_at", disorder)
+    items.where(F.col("id") % 2 == 0).createOrReplaceTempView("even_items")
+    items.where(F.col("id") % 2 != 0).createOrReplaceTempView("odd_items")
+    return items.sparkSession.sql(STREAM_JOIN_WITHIN_QUERY)
+
+
 def item_name_join_stream(items: DataFrame) -> DataFrame:
     """The even/odd name join as a streaming SQL query over two registered stream views.
 

@@ -13,6 +13,7 @@ from flowlens.config import run_dir
 from flowlens.operators.enrich import KeyedLookup, SnapshotLookup
 from flowlens.plans.cities import city_dimension, parse_city_orders, reject_city_orders
 from flowlens.plans.clicks import pv_uv_daily
+from flowlens.plans.items import item_name_join_within_stream
 from flowlens.sinks.table import write_result
 from flowlens.sources.tables import read_table, stream_table
 from flowlens.streaming.run import overwrite_batch, run_to_end
@@ -55,6 +56,16 @@ def sink_table_stream(spark: SparkSession, data_dir: str, base: str | None = Non
     return spark.read.parquet(f"{base}/pv_uv_daily")
 
 
+def item_name_join_within(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Even and odd items of equal name emitted less than 24 hours apart, joined as a stream."""
+    base = run_dir(spark, "item_name_join_within")
+    pairs = item_name_join_within_stream(stream_table(spark, data_dir, "item_feed"))
+    run_to_end(
+        pairs.writeStream.format("parquet").option("checkpointLocation", f"{base}/checkpoint").option("path", f"{base}/pairs")
+    )
+    return spark.read.schema(pairs.schema).parquet(f"{base}/pairs")
+
+
 def _city_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_city_orders(stream_table(spark, data_dir, "city_orders"))
 

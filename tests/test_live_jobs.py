@@ -8,24 +8,16 @@ import time
 
 from pyspark.sql import functions as F
 
-from flowlens.plans import clicks, orders, text
+from flowlens.plans import orders
 from flowlens.sources.tables import read_table
-from flowlens.streaming.live import LIVE_JOBS, live_jobs_run, live_report, start_live_jobs, stop_live_jobs
+from flowlens.streaming.live import LIVE_JOBS, LIVE_JOBS_RUN_SQL, live_jobs_run, live_report, start_live_jobs, stop_live_jobs
 from tests.oracle import duck_rows, normalized, spark_rows
 
 TABLES = ("action_log", "order_feed", "text_lines")
 
 
 def expected(data_dir: str) -> dict:
-    days = duck_rows(data_dir, clicks.PV_UV_DAILY_SQL)
-    count = lambda sql: duck_rows(data_dir, f"SELECT count(*) FROM ({sql})")[0][0]
-    held = {
-        "clean_click_log": count(clicks.CLEAN_CLICK_LOG_SQL),
-        "daily_pv_uv_store": 2 * len(days),
-        "top_spenders_live": count(orders.TOP_SPENDERS_LIVE_SQL),
-        "sliding_word_count": count(text.SLIDING_WORD_COUNT_SQL),
-    }
-    return {name: (count(f"FROM {job.table}"), held[name]) for name, job in LIVE_JOBS.items()}
+    return {job: (read, held) for job, read, held in duck_rows(data_dir, LIVE_JOBS_RUN_SQL)}
 
 
 def as_dict(report) -> dict:
