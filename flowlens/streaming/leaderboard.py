@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flowlens.operators.windows import money, top_n
-from flowlens.sinks.kv import write_kv_hash
+from flowlens.sinks.kv import replace_kv_hash
 
 WINDOW = "600 seconds"
 SLIDE = "20 seconds"
@@ -39,24 +39,18 @@ def rank_boards(spend: DataFrame, n: int = TOP) -> DataFrame:
     return ranked.select("window_start", "window_end", F.col("rank").cast("int"), "user_id", "spend")
 
 
-def to_board(client_factory: Callable[[], object], name: str = "top_spenders", n: int = TOP) -> Callable[[DataFrame, int], None]:
-    """Write the newest closed window's board: fields 1..n, value ``user_id:spend``.
+def to_board(client_factory: Callable[[], object], name: str = "TOPN:", n: int = TOP) -> Callable[[DataFrame, int], None]:
+    """Replace the board in hash ``name`` by that of the newest closed window: fields 1..n, value ``user_id:spend``.
 
-    Every field is written each time (empty text past the last ranked user), so the
-    previous board is fully replaced and replays write the same content.
+    A shorter board leaves no rank of the one before, and a replay writes the same board.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        boards = rank_boards(batch, n)
-        latest = boards.agg(F.max("window_start").alias("window_start"))
-        board = boards.join(latest, "window_start")
-        slots = batch.sparkSession.range(1, n + 1).select(F.col("id").cast("int").alias("rank"))
-        filled = slots.join(board, "rank", "left").select(
-            F.col("rank").cast("string").alias("field"),
-            F.coalesce(F.concat_ws(":", F.col("user_id").cast("string"), F.col("spend").cast("string")), F.lit("")).alias("value"),
-        )
-        if not batch.isEmpty():
-            write_kv_hash(filled, name, F.col("field"), F.col("value"), F.lit(batch_id), client_factory)
+        newest = batch.agg(F.max("window_start")).first()[0]
+        if newest is not None:
+            board = rank_boards(batch.where(F.col("window_start") == F.lit(newest)), n)
+            value = F.concat_ws(":", F.col("user_id").cast("string"), F.col("spend").cast("string"))
+            replace_kv_hash(board, name, F.col("rank").cast("string"), value, client_factory)
 
     return write
 

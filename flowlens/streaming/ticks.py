@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.plans.ticks import parse_ticks
 
@@ -27,13 +26,3 @@ def tick_minimum_stream(lines: DataFrame) -> DataFrame:
         F.col("_m.ms").alias("min_ms"),
         F.col("_m.line_no").alias("min_line_no"),
     )
-
-
-def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """Total ``numRowsDroppedByWatermark`` over the query's recent progress reports."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
