@@ -11,11 +11,11 @@ Conditions are ordinary boolean columns evaluated on each row first.  Rules:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.operators.sequence import prefix_agg, row_index, with_neighbors
+from flowlens.sources.tables import stored_table
 
 
 def drop_late(df: DataFrame, arrival: str, ts: str, bound_ms: int) -> DataFrame:
@@ -102,7 +102,7 @@ def burst_ends(
     Returns the ends and the numbered events (for looking up events by position).
     """
     # Numbered events feed the probe scan and every position lookup: keep them.
-    numbered = row_index(events, [key], [ts, tiebreak], "idx").persist(StorageLevel.MEMORY_AND_DISK)
+    numbered = stored_table(row_index(events, [key], [ts, tiebreak], "idx"), "numbered_events")
     marks = numbered.select(
         key, F.col(ts).alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_probe")
     )

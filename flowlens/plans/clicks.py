@@ -7,7 +7,6 @@ used by the test suite as an independent reference.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,10 +20,11 @@ from flowlens.operators.distinct import (
     visitor,
 )
 from flowlens.operators.sequence import with_neighbors
-from flowlens.sources.tables import read_table, spread
-from flowlens.sources.topic import decode_records, dedupe_records
+from flowlens.sources.tables import read_table, spread, stored_table
+from flowlens.sources.topic import decode_records, dedupe_records, utf8
 
 TICK_MS = 20_000
+SALTS = 16
 
 
 def cleaned_clicks(spark: SparkSession, data_dir: str, strict: bool = False) -> Cleaned:
@@ -72,6 +72,18 @@ def click_counts_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def click_counts_per_key_salted(spark: SparkSession, data_dir: str, salts: int = SALTS) -> DataFrame:
+    """Records per producer key for sinks that cannot add up partial counts: one final row for each key.
+
+    A record's salt follows from its position, so a hot key is counted in ``salts`` places and a
+    repeated run gives the same partial counts.  These are stored as a table of their own.
+    """
+    raw = read_table(spark, data_dir, "action_log").where(F.col("msg_key").isNotNull())
+    salt = F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.lit(salts)).cast("int").alias("salt")
+    parts = raw.groupBy(utf8("msg_key").alias("key_text"), salt).agg(F.count(F.lit(1)).alias("records"))
+    return stored_table(parts, "click_counts_per_key_salted").groupBy("key_text").agg(F.sum("records").alias("records"))
+
+
 def _dated_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = cleaned_clicks(spark, data_dir).rows.where(F.col("ts_ms").isNotNull())
     return rows.withColumn("day", local_day_from_ms(F.col("ts_ms")))
@@ -174,7 +186,7 @@ def consecutive_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     order = ["ts_ms", "kafka_partition", "kafka_offset"]
     # The narrow parsed rows are kept so the hot-key statistics pass does not re-parse JSON.
-    narrow = rows.select("user_id", "action", *order).persist(StorageLevel.MEMORY_AND_DISK)
+    narrow = stored_table(rows.select("user_id", "action", *order), "consecutive_clicks")
     paired = with_neighbors(
         narrow,
         ["user_id"],
@@ -253,6 +265,8 @@ SELECT decode(msg_key) AS key_text, count(*) AS records FROM action_log
 WHERE msg_key IS NOT NULL GROUP BY 1
 """
 
+CLICK_COUNTS_PER_KEY_SALTED_SQL = CLICK_COUNTS_PER_KEY_SQL
+
 PV_UV_DAILY_SQL = (
     "WITH "
     + CLEAN_CLICKS_CTE

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from flowlens.operators.cleaning import is_object, parse_object
 from flowlens.operators.distinct import hll_merge_estimate, hll_sketches
 from flowlens.operators.sequence import prefix_agg, row_index
 from flowlens.operators.windows import expand_panes, money, ms_pane_start_us, pane_start_us, top_n
-from flowlens.sources.tables import read_table, spread
+from flowlens.sources.tables import read_table, spread, stored_table
 
 ORDER_FIELDS = ["userId", "itemId", "citeName", "price", "timeStamp"]
 WINDOW_US = 600 * 1_000_000
@@ -214,7 +213,7 @@ def first_seen_items_bloom(
     )
     order = ["ts_ms", "kafka_partition", "kafka_offset"]
     # The narrow parsed rows are kept so the hot-key statistics pass does not re-parse JSON.
-    orders = orders.select("user_id", "item_id", *order).persist(StorageLevel.MEMORY_AND_DISK)
+    orders = stored_table(orders.select("user_id", "item_id", *order), "first_seen_items")
     numbered = row_index(orders, ["user_id"], order, "_idx")
     firsts = numbered.groupBy("user_id", "item_id").agg(F.min("_idx").alias("_idx"))
     touched = firsts.select("user_id", "_idx", F.explode(bloom_positions(F.col("item_id"), capacity, fpp)).alias("_bit"))

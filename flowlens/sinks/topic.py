@@ -35,10 +35,14 @@ def record_event_time(headers: Column) -> Column:
 
 def write_topic(records: DataFrame, servers: str, topic: str, checkpoint: str) -> DataStreamWriter:
     """Stream records to a Kafka topic (at least once; replays may repeat records)."""
-    return (
-        records.writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("topic", topic)
-        .option("includeHeaders", "true")
-        .option("checkpointLocation", checkpoint)
-    )
+    return records.writeStream.format("kafka").options(**topic_sink_options(servers, topic, checkpoint))
+
+
+def topic_sink_options(servers: str, topic: str, checkpoint: str) -> dict[str, str]:
+    """Options of the Kafka sink; records carry their headers."""
+    return {
+        "kafka.bootstrap.servers": servers,
+        "topic": topic,
+        "includeHeaders": "true",
+        "checkpointLocation": checkpoint,
+    }

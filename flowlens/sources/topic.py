@@ -43,6 +43,16 @@ def dedupe_records(df: DataFrame, identity: list[str]) -> DataFrame:
     return df.dropDuplicates(identity)
 
 
+def topic_source_options(servers: str, topic: str, group: str, starting: str = "earliest") -> dict[str, str]:
+    """Options of the Kafka source for one topic under a named consumer group."""
+    return {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": starting,
+        "kafka.group.id": group,
+    }
+
+
 def read_topic(
     spark: SparkSession,
     servers: str,
@@ -58,14 +68,6 @@ def read_topic(
     the topic no longer holds those offsets.
     Columns follow ``decode_records``.  Needs the spark-sql-kafka package on the classpath.
     """
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting)
-        .option("kafka.group.id", group)
-    )
-    for k, v in (extra_options or {}).items():
-        reader = reader.option(k, v)
-    raw = reader.load()
+    options = topic_source_options(servers, topic, group, starting) | (extra_options or {})
+    raw = spark.readStream.format("kafka").options(**options).load()
     return decode_records(raw, key="key", value="value", partition="partition", offset="offset")

@@ -2,13 +2,13 @@
 
 import pytest
 
-from flowlens.plans import cities, clicks, events, items, keyed, orders, streams, text, ticks
+from flowlens.plans import cities, clicks, events, items, keyed, orders, reports, streams, text, ticks
 from tests.oracle import assert_same
 
 JOBS = {
     clicks: [
         "clean_click_log", "clean_click_log_strict", "clean_click_log_rejects", "dedupe_redelivered", "kafka_record_decode",
-        "click_counts_per_key", "consecutive_clicks", "pv_uv_daily", "pv_uv_hourly", "pv_uv_total", "pv_uv_daily_numeric",
+        "click_counts_per_key", "click_counts_per_key_salted", "consecutive_clicks", "pv_uv_daily", "pv_uv_hourly", "pv_uv_total", "pv_uv_daily_numeric",
         "pv_uv_early_firing",
     ],
     keyed: [
@@ -29,6 +29,9 @@ JOBS = {
     items: ["route_split_select", "item_name_join", "sql_over_view"],
     cities: ["city_order_lookup", "city_orders_per_day", "city_order_rejects"],
     streams: ["scan_bounded"],
+    reports: [
+        "daily_shop_report", "city_sales_daily", "customer_profiles", "bought_next_items", "click_topic_health",
+    ],
 }
 
 CASES = [(m, name) for m, names in JOBS.items() for name in names]

@@ -7,8 +7,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from flowlens.sinks.topic import record_event_time, topic_records
-from flowlens.sources.topic import decode_records
+from flowlens.sinks.topic import record_event_time, topic_records, write_topic
+from flowlens.sources.topic import decode_records, read_topic
 
 
 def test_decode_keeps_null_keys_and_values(spark):
@@ -27,3 +27,42 @@ def test_event_time_round_trip_through_headers(spark):
     got = {r["value"]: r["event_ts"] for r in back.collect()}
     assert got['{"b":2}'] is None
     assert got['{"a":1}'].replace(tzinfo=None) == dt.datetime(2023, 11, 14, 22, 13, 20, 123000)
+
+
+class Recorder:
+    """Stands in for a stream reader or writer of a connector that is not installed, and notes its settings."""
+
+    def __init__(self, rows=None):
+        self.rows, self.kind, self.settings = rows, None, {}
+        self.readStream = self.writeStream = self
+
+    def format(self, kind):
+        self.kind = kind
+        return self
+
+    def options(self, **settings):
+        self.settings |= settings
+        return self
+
+    def load(self):
+        return self.rows
+
+
+def test_topic_source_starts_at_the_earliest_offset_of_its_group(spark):
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    record = (bytearray(b"7"), None, "clicks", 3, 5, None, 0)
+    session = Recorder(spark.createDataFrame([record], schema))
+    rows = read_topic(session, "broker:9092", "clicks", "pvuv", extra_options={"maxOffsetsPerTrigger": "1000"}).collect()
+    assert [tuple(r) for r in rows] == [("clicks", 3, 5, "7", None)]
+    assert session.kind == "kafka" and session.settings == {
+        "kafka.bootstrap.servers": "broker:9092", "subscribe": "clicks", "startingOffsets": "earliest",
+        "kafka.group.id": "pvuv", "maxOffsetsPerTrigger": "1000",
+    }
+
+
+def test_topic_sink_sends_headers_and_keeps_a_checkpoint():
+    records = Recorder()
+    write_topic(records, "broker:9092", "clean", "/shared/ck")
+    assert records.kind == "kafka" and records.settings == {
+        "kafka.bootstrap.servers": "broker:9092", "topic": "clean", "includeHeaders": "true", "checkpointLocation": "/shared/ck",
+    }
