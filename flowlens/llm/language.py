@@ -16,20 +16,25 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.columns import add_columns
 from flowlens.llm.sample import bounded_sample, remainder
+from flowlens.operators.windows import top_n
 
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
-# Bound of the labelled rows used for each language, and of the terms kept of each length.
+# Bounds for each language: labelled rows used, and terms kept of each length.
 ROWS_PER_LANGUAGE = 500
-TERMS_PER_ORDER = 60_000
+TERMS_PER_LANGUAGE = 20_000
 # Scores of this many words are remembered by each worker.
 REMEMBERED_WORDS = 150_000
 
 
 def words_of(text: str | None) -> Counter:
-    """Lower-case runs of letters with their counts."""
-    return Counter(WORD.findall((text or "").lower()))
+    """Lower-case runs of letters with their counts; signs such as ½ and ² alone are no words."""
+    found = Counter(WORD.findall((text or "").lower()))
+    for word in [w for w in found if not w.isalpha()]:
+        if not any(map(str.isalpha, word)):
+            del found[word]
+    return found
 
 
 def grams_of(word: str, size: int) -> list[str]:
@@ -110,20 +115,18 @@ class _Remembered(dict):
 
 
 def fit_languages(
-    labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, terms_per_order: int = TERMS_PER_ORDER
+    labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, terms_per_language: int = TERMS_PER_LANGUAGE
 ) -> LanguageModel:
     """Learn from columns text and lang of at most about ``rows_per_language`` rows each.
 
-    The terms that reach the driver are the most frequent ``terms_per_order`` of each
-    length; a word beyond them is scored by its n-grams.  Without labelled rows the model
-    knows no language.
+    The terms that reach the driver are the most frequent ``terms_per_language`` of each language
+    and length, ties by term; a word beyond them is scored by its n-grams.  Without labelled rows
+    the model knows no language.
     """
     counts = count_terms(bounded_sample(labelled, "lang", rows_per_language)).persist()
     totals = {(r["lang"], r["size"]): r["n"] for r in counts.groupBy("lang", "size").agg(F.sum("n").alias("n")).collect()}
-    rows = []
-    for size in range(LONGEST_GRAM + 1):
-        kept = counts.where(F.col("size") == size).orderBy(F.desc("n"), "term", "lang").limit(terms_per_order)
-        rows += [tuple(r) for r in kept.select("lang", "size", "term", "n").collect()]
+    kept = top_n(counts, ["lang", "size"], [F.desc("n"), F.asc("term")], terms_per_language)
+    rows = [tuple(r) for r in kept.select("lang", "size", "term", "n").collect()]
     counts.unpersist()
     return LanguageModel(rows, totals)
 
@@ -131,8 +134,8 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the prediction's share of the evidence, from 0 to 1.
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text when the
-    model knows no language.
+    A text that is null or has no letter gets ``und`` and 0, as does every text when the model
+    knows no language.  Of languages that score alike, the first by name wins.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     state: dict[str, _Remembered] = {}

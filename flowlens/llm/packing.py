@@ -33,7 +33,8 @@ class WordIds(dict):
     """Token ids of white-space separated words, each encoded once.
 
     The tokenizer drops white space before it splits a text, so words can be encoded alone;
-    closing punctuation after a letter or digit always starts a token of its own.
+    closing punctuation after a letter or digit always starts a token of its own, unless the letter
+    leaves an accent behind when it is lower-cased.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -51,7 +52,9 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         core = word.rstrip(".,;:!?")
-        if core != word and core[-1:].isalnum():
+        if "<|" in word:  # may hold a special token, which must be written exactly so
+            ids = self.encode(word)
+        elif core != word and core[-1:].lower()[-1:].isalnum():
             ids = self[core] + self[word[len(core) :]]
         elif word.isascii() and word != word.lower():
             ids = self[word.lower()]
