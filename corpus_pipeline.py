@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,18 @@ from flowlens.llm import decontamination, language, packing, secrets, similar
 from flowlens.llm.tables import stored
 
 
+def on_text(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that works on doc_id and text; what it adds never meets the other columns and goes."""
+    others = {c: f"_other_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    done = step(docs.withColumnsRenamed(others))
+    return done.select([F.col(others.get(c, c)).alias(c) for c in docs.columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language can be told; the model learns from all labelled documents."""
     model = language.fit_languages(docs.select("doc_id", "text", "lang"))
-    found = language.identify_languages(docs.withColumnRenamed("lang", "_lang"), model)
-    kept = found.where(F.col("lang_pred") != language.UNDETERMINED).withColumnRenamed("_lang", "lang")
-    return kept.select(docs.columns)
+    known = F.col("lang_pred") != language.UNDETERMINED
+    return on_text(docs, lambda rows: language.identify_languages(rows, model).where(known))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,13 +38,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents of which a twentieth or more are benchmark passages."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = decontamination.match_benchmark(docs, benchmark)
-    return found.where(~decontamination.is_contaminated()).select(docs.columns)
+    clean = ~decontamination.is_contaminated()
+    return on_text(docs, lambda rows: decontamination.match_benchmark(rows, benchmark).where(clean))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret in the texts by its kind in brackets; all documents stay."""
-    return secrets.redact_secrets(docs)
+    return on_text(docs, secrets.redact_secrets)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
