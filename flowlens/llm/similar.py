@@ -7,7 +7,9 @@ through inverted lists of single front shingles.  The size that divides them is
 with the least estimated work.  Shingles of one document only can match nothing and are left out.
 
 Groups are found without comparing all of their members: everyone on a list is first
-compared with one member; afterwards only members of different groups are.
+compared with one member; afterwards only members of different groups are.  A short
+bitmap of each set bounds from below in how many shingles two sets differ, so almost all
+pairs that cannot link are told apart on their list, and none that can is lost.
 """
 
 from __future__ import annotations
@@ -23,14 +25,16 @@ from flowlens.llm.tables import stored
 from flowlens.llm.words import mix, sorted_unique, text_chunks, whole_windows, window_hashes, word_hashes
 
 SHINGLE_WORDS, PERCENT = 5, 80
-# Counts have at most so many binary digits.
-LEVELS = 48
-MEMBER = ("node", "label", "n", "place", "alone", "levels")
+# Bitmaps have 64 bits in each word; they tell sets of up to about a thousand shingles apart.
+BITMAP_WORDS = 8
+MEMBER = ("node", "label", "n", "place", "alone", "bits")
 # Sizes considered as the boundary between small and large sets.
 BOUNDARIES = (0, 5, 10, 20, 40, 80, 160)
+# Comparing two whole sets takes about as long as writing so many rows.
+PAIR_COST = 20
 SETS = (
     "doc_id bigint, n_shingles bigint, node bigint, front array<bigint>, places array<int>, shingles array<bigint>, "
-    "levels array<int>, subset_cost double, list_cost double"
+    "bits array<bigint>, subset_cost double, list_cost double"
 )
 
 
@@ -46,6 +50,12 @@ def shingle_sets(table: pa.Table, size: int) -> list[np.ndarray]:
     return out
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """For each of the bitmap's places, whether an odd number of shingles falls there."""
+    places = shingles % np.uint64(64 * BITMAP_WORDS)
+    return np.packbits(np.bincount(places.astype(np.int64), minlength=64 * BITMAP_WORDS) & 1).view(np.int64)
+
+
 def _describe(sets: list[np.ndarray], totals: np.ndarray, percent: int) -> list[tuple]:
     """Size, identity and front shingles of each set."""
     rows, at = [], 0
@@ -68,7 +78,7 @@ def _describe(sets: list[np.ndarray], totals: np.ndarray, percent: int) -> list[
                 shingles[front[places]].view(np.int64) if keep else [],
                 places if keep else [],
                 shingles.view(np.int64) if keep else None,
-                np.bincount(counts, minlength=LEVELS)[2:] if keep else [],
+                parity_bits(shingles) if keep else [],
                 float((lists * np.arange(k - 1, -1, -1)).sum()),
                 float(lists.sum()),
             )
@@ -81,7 +91,7 @@ def document_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     shards = blocks.shards
     names = [f.split()[0] for f in SETS.split(", ")]
     kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64())]
-    kinds += [pa.list_(pa.int32()), pa.float64(), pa.float64()]
+    kinds += [pa.list_(pa.int64()), pa.float64(), pa.float64()]
 
     def keys_of(table: pa.Table) -> np.ndarray:
         return np.concatenate([np.empty(0, np.uint64), *shingle_sets(table, size)])
@@ -111,7 +121,7 @@ def _boundary(sets: DataFrame) -> int:
 
 
 def _signatures(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """Where sets can meet: rows (meet, node, n, place, alone), with the number of unshared shingles."""
+    """Where sets can meet: rows (meet, node, n, place, alone, bits), with the number of unshared shingles."""
     small = F.expr(
         "flatten(transform(front, (t, i) -> transform(slice(front, i + 2, size(front)), "
         "(u, j) -> struct(xxhash64(t, u) as meet, places[i] as place))))"
@@ -127,22 +137,22 @@ def _signatures(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
         F.when(F.col("n_shingles") * 100 > boundary * percent, large).otherwise(nothing),
     )
     alone = F.col("places")[0].alias("alone")
-    return sets.select("node", F.col("n_shingles").alias("n"), alone, "levels", F.explode(met).alias("m")).select(
-        "m.meet", "node", "n", "m.place", "alone", "levels"
+    return sets.select("node", F.col("n_shingles").alias("n"), alone, "bits", F.explode(met).alias("m")).select(
+        "m.meet", "node", "n", "m.place", "alone", "bits"
     )
 
 
 def _can_link(percent: int) -> Column:
-    """Whether sizes and places still allow enough common shingles.
+    """Whether sizes, places and bitmaps still allow enough common shingles.
 
-    Shingles of one document only come first and are never shared.  A shared shingle has one
-    corpus-wide count, so sets also share no more than the smaller number at each level of counts.
+    Shingles of one document only come first and are never shared.  Every place in which two
+    bitmaps differ stands for at least one shingle that only one of the sets has.
     """
     before = F.least(F.col("place") - F.col("alone"), F.col("place2") - F.col("alone2"))
     most = before + F.least(F.col("n") - F.col("place"), F.col("n2") - F.col("place2"))
-    needed = (F.col("n") + F.col("n2")) * percent
-    alike = F.aggregate(F.zip_with("levels", "levels2", lambda i, j: F.least(i, j)), F.lit(0), lambda t, i: t + i)
-    return (most * (100 + percent) >= needed) & (alike * (100 + percent) >= needed)
+    sizes = F.col("n") + F.col("n2")
+    apart = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bits2")[i])) for i in range(BITMAP_WORDS))
+    return (most * (100 + percent) >= sizes * percent) & (apart * (100 + percent) <= sizes * (100 - percent))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -176,7 +186,8 @@ def link_groups(sets: DataFrame, percent: int) -> DataFrame:
             others = here.withColumnsRenamed({c: f"{c}2" for c in MEMBER})
             pairs = here.join(others, (here["meet"] == others["meet"]) & (F.col("label") < F.col("label2")) & _can_link(percent))
         pairs = pairs.select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct()
-        new = stored(_linked(stored(pairs, rows), sets, percent), rows)
+        pairs = stored(pairs, rows)
+        new = stored(_linked(pairs, sets, percent), PAIR_COST * pairs.count())
         before, found = found, new.count()
         if found:
             links = links.union(new)
@@ -197,7 +208,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     sets = stored(
         found.where(F.size("front") > 0)
         .groupBy("node")
-        .agg(*[F.first(c).alias(c) for c in ("n_shingles", "front", "places", "shingles", "levels", "subset_cost", "list_cost")])
+        .agg(*[F.first(c).alias(c) for c in ("n_shingles", "front", "places", "shingles", "bits", "subset_cost", "list_cost")])
     )
     labels = link_groups(sets, percent)
     firsts = found.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
