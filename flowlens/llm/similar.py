@@ -7,7 +7,7 @@ through inverted lists of single front shingles.  The size that divides them is
 with the least estimated work.  Shingles of one document only can match nothing and are left out.
 
 Groups are found without comparing all of their members: everyone on a list is first
-compared with one member; afterwards only members of different groups are.  A short
+compared with one member, then with a few more; afterwards only members of different groups are.  A short
 bitmap of each set bounds from below in how many shingles two sets differ, so almost all
 pairs that cannot link are told apart on their list, and none that can is lost.
 """
@@ -30,6 +30,8 @@ BITMAP_WORDS = 8
 MEMBER = ("node", "label", "n", "place", "alone", "bits")
 # Sizes considered as the boundary between small and large sets.
 BOUNDARIES = (0, 5, 10, 20, 40, 80, 160)
+# With so many members of a list everyone on it is compared, turn by turn, before the rest.
+CENTRES = (1, 8, 64)
 # Comparing two whole sets takes about as long as writing so many rows.
 PAIR_COST = 20
 SETS = (
@@ -164,6 +166,14 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(near).select("a", "b")
 
 
+def _centres(here: DataFrame, number: int) -> DataFrame:
+    """Up to ``number`` members of each list.  A single one is the same on as many lists as possible."""
+    order = F.xxhash64("node") if number == 1 else F.xxhash64("node", "meet")
+    part = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(number))
+    chosen = here.groupBy("meet", part.alias("part")).agg(F.min_by(F.struct(*MEMBER), order).alias("c"))
+    return chosen.select("meet", "c.*")
+
+
 def link_groups(sets: DataFrame, percent: int) -> DataFrame:
     """Groups of linked sets as (node, label); sets without links are left out."""
     met = _signatures(sets, _boundary(sets), percent)
@@ -172,29 +182,19 @@ def link_groups(sets: DataFrame, percent: int) -> DataFrame:
     met = stored(met.join(shared, "meet", "left_semi"), rows)
     links = sets.sparkSession.createDataFrame([], "a bigint, b bigint")
     labels = sets.sparkSession.createDataFrame([], "node bigint, label bigint")
-    turn, found, together = 0, 1, True
-    while True:
+    for centres in (*CENTRES, None):
         here = met.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        if together:  # compare everyone with one member of each list
-            member = F.struct(*MEMBER)
-            centre = here.groupBy("meet").agg(F.min_by(member, F.xxhash64("node", F.lit(turn))).alias("c"))
-            others = centre.select(
-                "meet", *[F.col(f"c.{c}").alias(f"{c}2") for c in MEMBER]
-            )
-            pairs = here.join(others, "meet").where((F.col("label") != F.col("label2")) & _can_link(percent))
-        else:  # that way finds little more: compare what is still apart
-            others = here.withColumnsRenamed({c: f"{c}2" for c in MEMBER})
-            pairs = here.join(others, (here["meet"] == others["meet"]) & (F.col("label") < F.col("label2")) & _can_link(percent))
-        pairs = pairs.select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct()
-        pairs = stored(pairs, rows)
+        others = here if centres is None else _centres(here, centres)
+        others = others.select("meet", *[F.col(c).alias(f"{c}2") for c in MEMBER])
+        # Among all members each pair comes up twice; a centre has to meet both sides.
+        apart = F.col("label") < F.col("label2") if centres is None else F.col("label") != F.col("label2")
+        pairs = here.join(others, "meet").where(apart & _can_link(percent))
+        pairs = stored(pairs.select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct(), rows)
         new = stored(_linked(pairs, sets, percent), PAIR_COST * pairs.count())
-        before, found = found, new.count()
-        if found:
+        if new.limit(1).count():
             links = links.union(new)
             labels = components(links)
-        if not together:
-            return labels
-        turn, together = turn + 1, found * 2 >= before and found > 0
+    return labels
 
 
 def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
