@@ -174,13 +174,22 @@ def _centres(here: DataFrame, number: int) -> DataFrame:
     return chosen.select("meet", "c.*")
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Labels after further links (a, b).  Only groups are joined up, however many links hold two together."""
+    a, b = labels.toDF("a", "label_a"), labels.toDF("b", "label_b")
+    named = links.join(a, "a", "left").join(b, "b", "left").select(F.coalesce("label_a", "a").alias("a"), F.coalesce("label_b", "b").alias("b"))
+    joined = components(named.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    onward = joined.select(F.col("node").alias("label"), F.col("label").alias("onward"))
+    moved = labels.join(onward, "label", "left").select("node", F.coalesce("onward", "label").alias("label"))
+    return stored(moved.union(joined.join(labels, "node", "left_anti").select("node", "label")))
+
+
 def link_groups(sets: DataFrame, percent: int) -> DataFrame:
     """Groups of linked sets as (node, label); sets without links are left out."""
     met = _signatures(sets, _boundary(sets), percent)
     shared = met.groupBy("meet").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     rows = 20 * sets.count()  # about as many meetings as the sets have front shingles
     met = stored(met.join(shared, "meet", "left_semi"), rows)
-    links = sets.sparkSession.createDataFrame([], "a bigint, b bigint")
     labels = sets.sparkSession.createDataFrame([], "node bigint, label bigint")
     for centres in (*CENTRES, None):
         here = met.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
@@ -192,8 +201,7 @@ def link_groups(sets: DataFrame, percent: int) -> DataFrame:
         pairs = stored(pairs.select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct(), rows)
         new = stored(_linked(pairs, sets, percent), PAIR_COST * pairs.count())
         if new.limit(1).count():
-            links = links.union(new)
-            labels = components(links)
+            labels = _merged(labels, new)
     return labels
 
 
