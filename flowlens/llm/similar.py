@@ -167,8 +167,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _centres(here: DataFrame, number: int) -> DataFrame:
-    """Up to ``number`` members of each list.  A single one is the same on as many lists as possible."""
-    order = F.xxhash64("node") if number == 1 else F.xxhash64("node", "meet")
+    """Up to ``number`` members of each list, the same ones on as many lists as possible."""
+    order = F.xxhash64(F.lit(number), "node")
     part = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(number))
     chosen = here.groupBy("meet", part.alias("part")).agg(F.min_by(F.struct(*MEMBER), order).alias("c"))
     return chosen.select("meet", "c.*")
