@@ -18,15 +18,20 @@ from flowlens.operators.sequence import prefix_agg, row_index, with_neighbors
 from flowlens.sources.tables import stored_table
 
 
-def drop_late(df: DataFrame, arrival: str, ts: str, bound_ms: int) -> DataFrame:
-    """Drop rows more than ``bound_ms`` behind the largest event time of earlier arrivals.
+def mark_late(df: DataFrame, arrival: str, ts: str, bound_ms: int) -> DataFrame:
+    """Add ``late``: whether a row lies more than ``bound_ms`` behind the largest event time of earlier arrivals.
 
     The watermark at a row is the maximum ``ts`` over rows that arrived before it (a
     smaller ``arrival``); the scan over arrival order is split into balanced runs.
     """
     marked = prefix_agg(df, [], [arrival], {"_wm": ("max", F.col(ts))}, inclusive=False)
     late = F.col("_wm").isNotNull() & (F.col(ts) < F.col("_wm") - F.lit(bound_ms))
-    return marked.where(~late).drop("_wm")
+    return marked.withColumn("late", late).drop("_wm")
+
+
+def drop_late(df: DataFrame, arrival: str, ts: str, bound_ms: int) -> DataFrame:
+    """Drop the rows that ``mark_late`` marks."""
+    return mark_late(df, arrival, ts, bound_ms).where(~F.col("late")).drop("late")
 
 
 def with_next(df: DataFrame, keys: list[str], order: list[str], cols: list[str], prefix: str = "next_") -> DataFrame:

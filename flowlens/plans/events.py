@@ -49,10 +49,10 @@ def login_fail_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _pay_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    pays = on_time(spark, data_dir, "pay_events").where(F.col("user_id").isNotNull())
+def follow_payments(pays: DataFrame) -> DataFrame:
+    """The creations among these payment events, each with its status and the user's next event."""
     return follow_status(
-        pays,
+        pays.where(F.col("user_id").isNotNull()),
         ["user_id"],
         ORDER,
         F.col("action") == "create",
@@ -63,10 +63,9 @@ def _pay_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pay_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order creation labelled matched, timeout or broken by the user's next event."""
-    status = _pay_status(spark, data_dir)
-    return status.select(
+def order_statuses(pays: DataFrame) -> DataFrame:
+    """Each order creation among these events labelled matched, timeout or broken by the user's next event."""
+    return follow_payments(pays).select(
         "user_id",
         F.col("ts_ms").alias("create_ts_ms"),
         F.col("log_offset").alias("create_offset"),
@@ -75,9 +74,14 @@ def pay_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pay_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status of each order creation, late events ignored."""
+    return order_statuses(on_time(spark, data_dir, "pay_events"))
+
+
 def unpaid_order_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main output: the pay events that completed a match; side output: timed-out creations."""
-    status = _pay_status(spark, data_dir).where(F.col("status") != "broken")
+    status = follow_payments(on_time(spark, data_dir, "pay_events")).where(F.col("status") != "broken")
     matched = F.col("status") == "matched"
     return status.select(
         F.when(matched, F.lit("matched")).otherwise(F.lit("timeout")).alias("output"),
