@@ -9,17 +9,21 @@ others share more on one side, are found by hashes of the windows around a minim
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.sketches import count_keys, deal_blocks, totals_of
+from flowlens.llm.tables import stored
 from flowlens.llm.words import mix, sorted_unique, text_chunks, whole_windows, window_hashes, word_hashes
 
 # A passage of LEAST_WORDS holds a minimiser, since RUN_WORDS + NEIGHBOURS - 1 is not more.
 LEAST_WORDS, RUN_WORDS, NEIGHBOURS = 50, 12, 24
-# A place that occurs more than 2^PIECE_DIGITS times is compared in pieces of about that size.
+# A place that occurs more than 2^PIECE_DIGITS times is compared in pieces of about that size, and then
+# one window of each kind from every piece with those of the other pieces.
 PIECE_DIGITS = 16
 
 
@@ -42,11 +46,10 @@ def _common(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.where(same.all(axis=1), same.shape[1], (~same).argmax(axis=1))
 
 
-def _repeated_windows(keys: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows with a window of words around their minimiser that another row of the same key has too.
+def _windows(keys: np.ndarray, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The windows of words around each row's minimiser: words on the left, rows and hashes, by hash.
 
-    A window is as long as a context and holds the minimiser's whole run.  Also returns the
-    fewest and the most words that such a window has on the left.
+    A window is as long as a context and holds the minimiser's whole run.
     """
     size = right.shape[1]
     places = np.arange(2 * size, dtype=np.uint64)
@@ -55,7 +58,6 @@ def _repeated_windows(keys: np.ndarray, left: np.ndarray, right: np.ndarray) ->
     sums = mix(keys.view(np.uint64), keys.view(np.uint64))
     for i in range(size):
         sums += right[:, i] * after[i]
-    fewest, most = np.full(len(keys), size), np.full(len(keys), -1)
     for n in range(size - RUN_WORDS + 1):
         whole = right[:, size - n - 1] != 0
         if n:
@@ -63,14 +65,10 @@ def _repeated_windows(keys: np.ndarray, left: np.ndarray, right: np.ndarray) ->
             whole &= left[:, n - 1] != 0
         rows = np.flatnonzero(whole)
         rows = rows[np.argsort(sums[rows])]
-        same = np.flatnonzero(sums[rows[1:]] == sums[rows[:-1]])
-        held = rows[np.concatenate([same, same + 1])]
-        fewest[held], most[held] = np.minimum(fewest[held], n), n
-    rows = np.flatnonzero(most >= 0)
-    return rows, fewest[rows], most[rows]
+        yield n, rows, sums[rows]
 
 
-def shared_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
+def shared_passages(docs: DataFrame, least: int = LEAST_WORDS, piece_digits: int = PIECE_DIGITS) -> DataFrame:
     """Passages of ``least`` or more words that also stand elsewhere: (doc_id, start, end) in words.
 
     A find can join overlapping passages that stand in different places; not all are merged here.  Null and shorter texts share nothing; repeated
@@ -98,14 +96,14 @@ def shared_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
             right, left = at[:, None] + np.arange(least), at[:, None] - 1 - np.arange(least)
             right = short[np.where(right < bounds[text + 1][:, None], right, len(words))]
             left = short[np.where(left >= bounds[text][:, None], left, len(words))]
-            pieces = np.uint64(1) << np.maximum(counts.astype(np.int64) - PIECE_DIGITS, 0).astype(np.uint64)
+            pieces = np.uint64(1) << np.maximum(counts.astype(np.int64) - piece_digits, 0).astype(np.uint64)
             piece = (keys + (at.astype(np.uint64) * np.uint64(2654435761) >> np.uint64(16)) % pieces) % np.uint64(shards)
             columns = [
                 pa.array(piece.astype(np.int32)), pa.array(keys.view(np.int64)), ids.take(pa.array(text + first_row)),
-                pa.array(at - bounds[text]),
+                pa.array(at - bounds[text]), pa.array(pieces > 1),
             ]
             contexts = [pa.array([row.tobytes() for row in side], pa.binary()) for side in (left, right)]
-            out.append(pa.table([*columns, *contexts], ["piece", "key", "doc_id", "at", "left", "right"]))
+            out.append(pa.table([*columns, *contexts], ["piece", "key", "doc_id", "at", "split", "left", "right"]))
             first_row += len(texts)
         return pa.concat_tables(out) if out else None
 
@@ -114,8 +112,20 @@ def shared_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
         left, right = (
             np.frombuffer(b"".join(table[c].to_pylist()), np.uint32).reshape(-1, least) for c in ("left", "right")
         )
-        repeated, fewest, most = _repeated_windows(keys, left, right)
-        rows, starts, ends = [repeated], [at[repeated] - most], [at[repeated] - fewest + least]
+        split = table["split"].to_numpy()
+        fewest, most = np.full(len(keys), least), np.full(len(keys), -1)
+        kinds, kind_rows, kind_starts = [], [], []
+        for n, held, hashes in _windows(keys, left, right):
+            same = np.flatnonzero(hashes[1:] == hashes[:-1])
+            first = np.setdiff1d(np.flatnonzero(split[held]), same + 1, assume_unique=True)
+            kinds.append(hashes[first])
+            kind_rows.append(held[first])
+            kind_starts.append(at[held[first]] - n)
+            held = held[np.concatenate([same, same + 1])]
+            fewest[held], most[held] = np.minimum(fewest[held], n), n
+        repeated = np.flatnonzero(most >= 0)
+        rows, starts = [repeated], [at[repeated] - most[repeated]]
+        ends = [at[repeated] - fewest[repeated] + least]
         for side in (right, left):
             order = np.lexsort((np.ascontiguousarray(side.astype(">u4")).view(sides).ravel(), keys))
             one, two = order[:-1], order[1:]
@@ -126,14 +136,21 @@ def shared_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
                 rows.append(place)
                 starts.append(at[place] - before[long])
                 ends.append(at[place] + after[long])
-        ids = table["doc_id"].combine_chunks().take(pa.array(np.concatenate(rows)))
-        return pa.table([ids, pa.array(np.concatenate(starts)), pa.array(np.concatenate(ends))], ["doc_id", "start", "end"])
+        kinds, kind_starts = np.concatenate(kinds), np.concatenate(kind_starts)
+        ids = table["doc_id"].combine_chunks().take(pa.array(np.concatenate(rows + kind_rows)))
+        starts, ends = np.concatenate([*starts, kind_starts]), np.concatenate([*ends, kind_starts + least])
+        windows = pa.concat_arrays([pa.nulls(len(starts) - len(kinds), pa.int64()), pa.array(kinds.view(np.int64))])
+        return pa.table([ids, pa.array(starts), pa.array(ends), windows], ["doc_id", "start", "end", "window"])
 
     totals = count_keys(blocks, keys_of)
     kept = blocks.docs.groupBy("_block").cogroup(totals.groupBy("_block")).applyInArrow(
-        suffixes, "piece int, key bigint, doc_id bigint, at bigint, left binary, right binary"
+        suffixes, "piece int, key bigint, doc_id bigint, at bigint, split boolean, left binary, right binary"
     )
-    return kept.groupBy("piece").applyInArrow(compare, "doc_id bigint, start bigint, end bigint")
+    found = stored(kept.groupBy("piece").applyInArrow(compare, "doc_id bigint, start bigint, end bigint, window bigint"))
+    # A window comes at most once from each piece, so these groups stay small.
+    across = found.where("window IS NOT NULL").groupBy("window").agg(F.collect_list(F.struct("doc_id", "start", "end")).alias("held"))
+    across = across.where(F.size("held") > 1).select(F.inline("held"))
+    return found.where("window IS NULL").select("doc_id", "start", "end").union(across)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
