@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flowlens.operators.cleaning import CLICK_FIELDS, click_prefilter, parse_object, split_parsed
+from flowlens.operators.cleaning import CLICK_FIELDS, click_prefilter, is_object, parse_object, split_parsed
 from flowlens.streaming.run import fan_out, overwrite_batch
 
 
@@ -26,7 +26,10 @@ def start_click_cleaner(raw_stream: DataFrame, rows_path: str, rejects_path: str
 
 
 def parse_clicks(raw: DataFrame) -> DataFrame:
-    return parse_object(raw.where(click_prefilter(F.col("payload"))), "payload", CLICK_FIELDS)
+    """Parsed lines with their position.  Only rejects keep their text, so that stored batches stay small."""
+    parsed = parse_object(raw.where(click_prefilter(F.col("payload"))), "payload", CLICK_FIELDS)
+    rejected = F.when(~is_object("payload"), F.col("payload")).alias("payload")
+    return parsed.select("kafka_partition", "kafka_offset", rejected, "_obj")
 
 
 def write_parsed(rows_path: str, rejects_path: str) -> Callable[[DataFrame, int], None]:

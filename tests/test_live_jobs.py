@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flowlens.plans import orders
 from flowlens.sources.tables import read_table
+from flowlens.streaming.cleaner import parse_clicks
 from flowlens.streaming.live import LIVE_JOBS, LIVE_JOBS_RUN_SQL, live_jobs_run, live_report, start_live_jobs, stop_live_jobs
 from tests.oracle import duck_rows, normalized, spark_rows
 
@@ -24,6 +25,12 @@ def as_dict(report) -> dict:
     return {r["job"]: (r["records_read"], r["result_rows"]) for r in report.collect()}
 
 
+def test_only_rejected_lines_keep_their_text(spark, sf001):
+    parsed = parse_clicks(read_table(spark, sf001, "action_log"))
+    assert parsed.where("_obj._valid").count() > 0
+    assert parsed.where("_obj._valid = (payload IS NOT NULL)").count() == 0
+
+
 def test_one_run_holds_what_the_table_jobs_return(spark, sf001):
     assert as_dict(live_jobs_run(spark, sf001)) == expected(sf001)
 
