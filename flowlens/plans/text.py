@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from flowlens.config import run_dir
 from flowlens.functions.text import ASCII_SPACE, NON_WORD_RUN, java_split, lower_words
 from flowlens.operators.windows import expand_panes, pane_start_us
-from flowlens.sources.tables import read_table, spread
+from flowlens.sources.tables import read_table, spread, stored_table
 
 WORD_WINDOW = "5 seconds"
 WORD_SLIDE = "1 second"
 WINDOW_US = 5_000_000
 SLIDE_US = 1_000_000
+# Counts per word and second whose windows one task adds up.
+PANES_PER_TASK = 200_000
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +75,13 @@ def words_per_pane(lines: DataFrame, time: str, line: str = "line") -> DataFrame
 
 
 def words_per_window(panes: DataFrame) -> DataFrame:
-    """Counts per sliding window, from one or more rows a word and pane."""
-    windows = expand_panes(panes.groupBy("word", "pane").agg(F.sum("count").alias("count")), "pane", WINDOW_US, SLIDE_US)
+    """Counts per sliding window, from one or more rows a word and pane.
+
+    The panes are small when stored but not as windows, so their number decides how many tasks share them.
+    """
+    panes = stored_table(panes.groupBy("word", "pane").agg(F.sum("count").alias("count")), "word_panes")
+    tasks = max(panes.sparkSession.sparkContext.defaultParallelism, panes.count() // PANES_PER_TASK + 1)
+    windows = expand_panes(panes, "pane", WINDOW_US, SLIDE_US).repartition(tasks, "window_start", "word")
     return windows.groupBy("window_start", "window_end", "word").agg(F.sum("count").cast("long").alias("count"))
 
 

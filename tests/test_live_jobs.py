@@ -8,7 +8,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from flowlens.plans import orders
+from flowlens.plans import orders, text
 from flowlens.sources.tables import read_table
 from flowlens.streaming.cleaner import parse_clicks
 from flowlens.streaming.live import LIVE_JOBS, LIVE_JOBS_RUN_SQL, live_jobs_run, live_report, start_live_jobs, stop_live_jobs
@@ -80,3 +80,8 @@ def test_the_command_runs_until_it_is_told_to_stop(sf001, tmp_path):
         running.kill()
     for name, (read, held) in expected(sf001).items():
         assert any(name in line and str(read) in line and str(held) in line for line in said.splitlines())
+
+
+def test_more_words_are_counted_by_more_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(text, "PANES_PER_TASK", 100)
+    assert text.sliding_word_count(spark, sf001).rdd.getNumPartitions() > 50
