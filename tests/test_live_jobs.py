@@ -12,6 +12,7 @@ from flowlens.plans import orders, text
 from flowlens.sources.tables import read_table
 from flowlens.streaming.cleaner import parse_clicks
 from flowlens.streaming.live import LIVE_JOBS, LIVE_JOBS_RUN_SQL, live_jobs_run, live_report, start_live_jobs, stop_live_jobs
+from flowlens.streaming.run import counted
 from tests.oracle import duck_rows, normalized, spark_rows
 
 TABLES = ("action_log", "order_feed", "text_lines")
@@ -85,3 +86,10 @@ def test_the_command_runs_until_it_is_told_to_stop(sf001, tmp_path):
 def test_more_words_are_counted_by_more_tasks(spark, sf001, monkeypatch):
     monkeypatch.setattr(text, "PANES_PER_TASK", 100)
     assert text.sliding_word_count(spark, sf001).rdd.getNumPartitions() > 50
+
+
+def test_counted_batches_are_not_kept_in_memory(spark, tmp_path):
+    kept = []
+    counted(str(tmp_path / "records"), lambda batch, _: kept.append(batch.is_cached))(spark.range(5), 0)
+    assert kept == [False]
+    assert spark.read.parquet(str(tmp_path / "records")).first()["records"] == 5
