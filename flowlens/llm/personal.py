@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.spans import match_spans, no_spans, ordered_spans, spans_text
+from flowlens.sources.tables import stored_table
 
 # \G lets a match begin where the last one ended; otherwise it begins with its first character.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
@@ -26,8 +27,6 @@ NUMBER = r"[+(]?[0-9][0-9\x20().:/-]{5,40}[0-9]"
 ADDRESS = r"(?<![^\s<>])[^\s@<>]{1,64}(?:@|\(at\))[^\s@<>]{1,255}"
 CONTEXT_CHARS = 24
 CONTEXT = r"(?i)phone|tel|call|fax|mobile|card|visa|iban|account|mail|contact|passport|ssn|server"
-# Bounds of the documents and proposals that the trees learn from.
-SAMPLE_DOCS, SAMPLE_SPANS = 20_000, 20_000
 PRECISION = 0.95
 
 
@@ -81,38 +80,35 @@ def proposals(text: Column) -> Column:
     return F.concat(match_spans(text, NUMBER), match_spans(text, ADDRESS))
 
 
-def fit_scores(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_spans: int = SAMPLE_SPANS):
+def labelled_proposals(docs: DataFrame) -> DataFrame:
+    """How many proposals of all documents have the same features and label (1: a fixed format confirms them)."""
+    seen = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    known = reduce(F.concat, base_spans(F.col("text")).values())
+    rows = seen.select("text", known.alias("known"), F.explode(proposals(F.col("text"))).alias("s")).select(
+        _features(F.col("text"), F.col("s")).alias("features"),
+        F.exists("known", lambda k: (k["start"] == F.col("s.start")) & (k["end"] == F.col("s.end"))).cast("double").alias("label"),
+    )
+    return rows.groupBy("features", "label").agg(F.count(F.lit(1)).alias("n"))
+
+
+def fit_scores(docs: DataFrame):
     """A function from a proposal's features to whether it is personal, or None.
 
-    Learns from the proposals of at most about ``sample_docs`` documents.  The threshold is the
-    lowest score from which on the fixed formats confirm ``PRECISION`` of the proposals.  There is
-    no function when they confirm all proposals or none.
+    Learns from the proposals of all documents; equal ones are one row with a weight.  The
+    threshold is the lowest score from which on the fixed formats confirm ``PRECISION`` of the
+    proposals.  There is no function when they confirm all proposals or none.
     """
-    share = min(1.0, sample_docs / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    seen = sample.select(F.coalesce("text", F.lit("")).alias("text"))
-    known = reduce(F.concat, base_spans(F.col("text")).values())
-    rows = (
-        seen.select("text", known.alias("known"), F.explode(proposals(F.col("text"))).alias("s"))
-        .select(
-            array_to_vector(_features(F.col("text"), F.col("s"))).alias("features"),
-            F.exists("known", lambda k: (k["start"] == F.col("s.start")) & (k["end"] == F.col("s.end"))).cast("double").alias("label"),
-        )
-        .limit(sample_spans)
-        .persist()
-    )
+    rows = stored_table(labelled_proposals(docs), "proposals").withColumn("features", array_to_vector("features"))
     if rows.select("label").distinct().count() < 2:
-        rows.unpersist()
         return None
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(rows)
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1, weightCol="n").fit(rows)
     trees = [(w, t._call_java("rootNode")) for w, t in zip(model.treeWeights, model.trees, strict=True)]
 
     def score(features: Column) -> Column:
         return reduce(lambda a, b: a + b, [_tree_value(root, features) * weight for weight, root in trees])
 
-    scored = rows.select(F.round(score(vector_to_array("features")), 2).alias("score"), "label")
-    steps = scored.groupBy("score").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("hits")).orderBy(F.desc("score")).collect()
-    rows.unpersist()
+    scored = rows.select(F.round(score(vector_to_array("features")), 2).alias("score"), "label", "n")
+    steps = scored.groupBy("score").agg(F.sum("n").alias("n"), F.sum(F.col("label") * F.col("n")).alias("hits")).orderBy(F.desc("score")).collect()
     threshold, total, hits = None, 0, 0
     for step in steps:
         total, hits = total + step["n"], hits + step["hits"]
@@ -127,7 +123,7 @@ def find_personal(docs: DataFrame) -> DataFrame:
     Each is an array of (start, end, match) in code points.  Null and empty texts have none;
     repeated rows are searched alike.
     """
-    personal = fit_scores(docs.select("doc_id", "text"))
+    personal = fit_scores(docs.select("text"))
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.withColumns({f"found_{kind}": spans for kind, spans in base_spans(text).items()})
     if not personal:
