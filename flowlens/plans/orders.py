@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.json import integer_text, number_text
@@ -88,11 +89,11 @@ def user_window_spend(orders: DataFrame, time_pane_us) -> DataFrame:
     )
 
 
-def spend_per_pane(orders: DataFrame, slide_us: int = SLIDE_US) -> DataFrame:
-    """What each user spent in each interval of arrival time; parts of a log add up."""
+def spend_per_pane(orders: DataFrame, slide_us: int = SLIDE_US, more: Sequence[Column] = ()) -> DataFrame:
+    """What each user spent in each interval of arrival time, and ``more`` aggregates; parts of a log add up."""
     paid = orders.where(F.col("user_id").isNotNull() & money(F.col("price")).isNotNull())
     return paid.groupBy("user_id", pane_start_us(F.col("broker_ts"), slide_us).alias("pane")).agg(
-        F.sum(money(F.col("price"))).alias("spend")
+        F.sum(money(F.col("price"))).alias("spend"), *more
     )
 
 
