sliding_spend_per_user: aggregate panes before they fan out to windows

Symptom: The job spilled 5,912 MB to disk on 106 MB of orders (4.5 million rows, 3 executors of 2 cores).
Evidence: Each user's 20 s sums were copied into 30 windows first; 125 million rows were then sorted, shuffled and sorted again to add them up.
Fix: A window's content changes only where a 20 s interval enters or leaves it, so the sums are taken there, over one sorted row set per user and block of time, and only finished results fan out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 884 -> 429 s, shuffle 6.43 -> 0.44 GB, spill 1.95 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 990 -> 134 MB; at 6 GB of input CPU 4864 -> 1545 s, shuffle 37.97 -> 2.57 GB, spill 21.42 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 157 -> 55 s, peak JVM execution memory of a task 3758 -> 369 MB; with hot keys, at 1 GB of input CPU 960 -> 390 s, shuffle 6.43 -> 0.44 GB, spill 1.95 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 33 -> 19 s, peak JVM execution memory of a task 990 -> 134 MB.

@@ -4,6 +4,7 @@ A sliding window of ``size`` every ``slide`` puts each row in ``size / slide`` w
 Rows are first reduced to one row per group and *pane* (a slide-long interval); only
 the pane results fan out to the windows, so the fan-out multiplies pane rows, not input
 rows.  Any aggregate that merges (sum, count, min/max of a struct, top-N) fits this.
+``window_runs`` aggregates the panes before the fan-out, so the windows need no shuffle or sort.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.time import MOST_MS
 
+# Window starts for which a key's panes are aggregated together; keys that are always busy have no larger groups.
+BLOCK_STARTS = 1000
+
 
 def pane_start_us(ts: Column, slide_us: int) -> Column:
     """Epoch-aligned pane (micros) holding a timestamp."""
@@ -26,17 +30,15 @@ def ms_pane_start_us(ms: Column, slide_us: int) -> Column:
     return us - F.pmod(us, F.lit(slide_us))
 
 
-def expand_panes(df: DataFrame, pane_us: str, size_us: int, slide_us: int) -> DataFrame:
-    """Give each pane row one row per sliding window containing it.
+def expand_panes(df: DataFrame, pane_us: str, size_us: int, slide_us: int, first_us: str | None = None) -> DataFrame:
+    """Give each pane row one row per sliding window containing it, or per window from ``first_us`` on.
 
     Adds ``window_start`` and ``window_end`` (timestamps, end exclusive).
     """
     if size_us % slide_us:
         raise ValueError("window size must be a multiple of the slide")
-    n = size_us // slide_us
-    starts = F.sequence(
-        F.col(pane_us) - F.lit((n - 1) * slide_us), F.col(pane_us), F.lit(slide_us).cast("long")
-    )
+    first = F.col(first_us) if first_us else F.col(pane_us) - F.lit(size_us - slide_us)
+    starts = F.sequence(first, F.col(pane_us), F.lit(slide_us).cast("long"))
     return (
         df.withColumn("_ws", F.explode(starts))
         .withColumn("window_start", F.timestamp_micros("_ws"))
@@ -45,6 +47,37 @@ def expand_panes(df: DataFrame, pane_us: str, size_us: int, slide_us: int) -> Da
     )
 
 
+def window_runs(
+    panes: DataFrame, keys: list[str], pane_us: str, size_us: int, slide_us: int, totals: dict[str, Column]
+) -> DataFrame:
+    """Aggregate each key's panes over sliding windows, with one row for a run of windows that hold the same panes.
+
+    What a window holds changes only where a pane enters or leaves, so ``totals`` are taken there, over
+    the panes in order.  The run's windows start from ``first_us`` to ``last_us``; give both to ``expand_panes``.
+    """
+    pane, at, block, block_us = F.col(pane_us), F.col("_at"), F.col("_block"), BLOCK_STARTS * slide_us
+    enters = pane - F.lit(size_us - slide_us)
+    # A pane whose windows start in two blocks is part of both.
+    blocks = F.sequence(enters - F.pmod(enters, F.lit(block_us)), pane, F.lit(block_us).cast("long"))
+    dealt = panes.withColumn("_block", F.explode(blocks)).repartition(*keys, "_block")
+    changes = dealt.withColumn("_at", F.explode(F.array(enters, pane + F.lit(slide_us)))).select(
+        *keys, "_block", "_at", *[F.when(at == enters, F.col(c)).alias(c) for c in panes.columns if c not in keys]
+    )
+    order = Window.partitionBy(*keys, "_block").orderBy("_at")
+    held = order.rangeBetween(slide_us - size_us, 0)
+    return (
+        changes.select(
+            *keys,
+            F.greatest(at, block).alias("first_us"),
+            (F.least(F.lead("_at").over(order), block + F.lit(block_us)) - F.lit(slide_us)).alias("last_us"),
+            F.count(pane_us).over(held).alias("_panes"),
+            *[total.over(held).alias(name) for name, total in totals.items()],
+        )
+        .where((F.col("_panes") > 0) & (F.col("first_us") <= F.col("last_us")))
+        .drop("_panes")
+    )
+
+
 def top_n(df: DataFrame, partition: list[str], order: list[Column], n: int, rank: str = "rank") -> DataFrame:
     """The first ``n`` rows of each partition in ``order``, numbered 1..n.
 

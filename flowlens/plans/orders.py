@@ -13,7 +13,7 @@ from flowlens.functions.time import MOST_MS, bucket_start, local_day_from_ms
 from flowlens.operators.cleaning import is_object, parse_object
 from flowlens.operators.distinct import hll_merge_estimate, hll_sketches
 from flowlens.operators.sequence import prefix_agg, row_index
-from flowlens.operators.windows import expand_panes, money, ms_pane_start_us, pane_start_us, top_n
+from flowlens.operators.windows import expand_panes, money, ms_pane_start_us, pane_start_us, top_n, window_runs
 from flowlens.sources.tables import read_table, spread, stored_table
 
 ORDER_FIELDS = ["userId", "itemId", "citeName", "price", "timeStamp"]
@@ -71,9 +71,9 @@ def order_price_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_window_spend(orders: DataFrame, time_pane_us) -> DataFrame:
     """Spend, order count and first order per user and sliding window.
 
-    Orders are reduced to one row per user and 20 s pane before fanning out to the
-    30 windows of each pane.  The first order is the minimum of a struct led by the
-    ordering fields, which merges like any other aggregate.
+    Orders are reduced to one row per user and 20 s pane, and these are aggregated per run of
+    equal windows before fanning out to the windows.  The first order is the minimum of a
+    struct led by the ordering fields, which merges like any other aggregate.
     """
     first = F.struct("ts_ms", "kafka_partition", "kafka_offset", "item_id", "city")
     panes = orders.groupBy("user_id", time_pane_us.alias("_pane")).agg(
@@ -81,12 +81,11 @@ def user_window_spend(orders: DataFrame, time_pane_us) -> DataFrame:
         F.count(F.lit(1)).alias("_orders"),
         F.min(first).alias("_first"),
     )
-    windows = expand_panes(panes, "_pane", WINDOW_US, SLIDE_US)
-    return windows.groupBy("window_start", "window_end", "user_id").agg(
-        F.sum("_spend").try_cast("decimal(18,2)").alias("spend"),
-        F.sum("_orders").cast("long").alias("orders"),
-        F.min("_first").alias("_first"),
-    )
+    totals = {"_spend": F.sum("_spend"), "orders": F.sum("_orders"), "_first": F.min("_first")}
+    runs = window_runs(panes, ["user_id"], "_pane", WINDOW_US, SLIDE_US, totals)
+    runs = runs.withColumn("spend", F.col("_spend").try_cast("decimal(18,2)"))
+    windows = expand_panes(runs, "last_us", WINDOW_US, SLIDE_US, "first_us")
+    return windows.select("window_start", "window_end", "user_id", "spend", "orders", "_first")
 
 
 def spend_per_pane(orders: DataFrame, slide_us: int = SLIDE_US, more: Sequence[Column] = ()) -> DataFrame:

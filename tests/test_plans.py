@@ -52,3 +52,8 @@ def test_sliding_windows_aggregate_panes_before_fanning_out(spark, sf001):
     text_plan = plan(orders.sliding_spend_per_user(spark, sf001))
     # The window fan-out (Generate) sits directly on the pane-level aggregation.
     assert re.search(r"Generate \(\d+\)\n\s*\+- \w*Aggregate", text_plan)
+
+
+def test_windows_are_neither_shuffled_nor_sorted_after_the_fan_out(spark, sf001):
+    after = plan(orders.sliding_spend_per_user(spark, sf001)).split("Generate")[0]
+    assert not re.search("Exchange|Sort|Aggregate", after)
