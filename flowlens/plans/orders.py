live_jobs_run: rank spenders before they fan out to windows

Symptom: The job's leaderboard spilled 816 MB to disk on a quarter of a log of 4.5 million orders (3 executors of 2 cores, 3 shuffle partitions).
Evidence: Every user's 20 s sums were copied into 30 windows, and 31 million rows were hashed, shuffled and sorted to find ten users a window.
Fix: Spend is summed once for each run of equal windows, and of the users who share a run only the first ten fan out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1645 -> 1197 s, shuffle 6.65 -> 3.72 GB, spill 1.36 -> 0.00 GB, read 4.61 -> 4.60 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 934 -> 218 MB; at 6 GB of input CPU 8348 -> 6574 s, shuffle 34.13 -> 18.51 GB, spill 23.94 -> 14.89 GB, read 26.77 -> 26.61 GB, longest task 142 -> 51 s, peak JVM execution memory of a task 1409 -> 1778 MB; with hot keys, at 1 GB of input CPU 1683 -> 1214 s, shuffle 6.65 -> 3.72 GB, spill 1.36 -> 0.00 GB, read 4.61 -> 4.61 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 934 -> 218 MB.

@@ -97,12 +97,18 @@ def spend_per_pane(orders: DataFrame, slide_us: int = SLIDE_US, more: Sequence[C
 
 
 def spender_boards(panes: DataFrame, n: int = TOP_N) -> DataFrame:
-    """The ``n`` users who spent most in each sliding window, from one or more rows a user and pane."""
-    windows = expand_panes(panes.groupBy("user_id", "pane").agg(F.sum("spend").alias("spend")), "pane", WINDOW_US, SLIDE_US)
-    spend = windows.groupBy("window_start", "window_end", "user_id").agg(
-        F.sum("spend").try_cast("decimal(18,2)").alias("spend")
-    )
-    ranked = top_n(spend, ["window_start"], [F.col("spend").desc(), F.col("user_id").asc()], n)
+    """The ``n`` users who spent most in each sliding window, from one or more rows a user and pane.
+
+    Of the users whose spend holds for the same run of windows, only the first ``n`` can be on a
+    board, so only they fan out to the windows.
+    """
+    sums = panes.groupBy("user_id", "pane").agg(F.sum("spend").alias("spend"))
+    runs = window_runs(sums, ["user_id"], "pane", WINDOW_US, SLIDE_US, {"spend": F.sum("spend")})
+    runs = runs.withColumn("spend", F.col("spend").try_cast("decimal(18,2)"))
+    order = [F.col("spend").desc(), F.col("user_id").asc()]
+    first = top_n(runs, ["first_us", "last_us"], order, n, rank="_run_rank")
+    windows = expand_panes(first, "last_us", WINDOW_US, SLIDE_US, "first_us")
+    ranked = top_n(windows, ["window_start"], order, n)
     return ranked.select("window_start", "window_end", F.col("rank").cast("int"), "user_id", "spend")
 
 

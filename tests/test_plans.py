@@ -57,3 +57,8 @@ def test_sliding_windows_aggregate_panes_before_fanning_out(spark, sf001):
 def test_windows_are_neither_shuffled_nor_sorted_after_the_fan_out(spark, sf001):
     after = plan(orders.sliding_spend_per_user(spark, sf001)).split("Generate")[0]
     assert not re.search("Exchange|Sort|Aggregate", after)
+
+
+def test_only_possible_top_spenders_fan_out_to_windows(spark, sf001):
+    before_fan_out = plan(orders.top_spenders_live(spark, sf001)).split("Generate")[1]
+    assert "WindowGroupLimit" in before_fan_out

@@ -40,3 +40,20 @@ def test_every_window_has_its_orders(spark, monkeypatch, block):
 def test_windows_of_many_blocks_match_reference(spark, sf001, monkeypatch):
     monkeypatch.setattr(windows, "BLOCK_STARTS", 7)
     assert_same(orders.sliding_spend_per_user(spark, sf001), sf001, orders.SLIDING_SPEND_PER_USER_SQL)
+    assert_same(orders.top_spenders_live(spark, sf001), sf001, orders.TOP_SPENDERS_LIVE_SQL)
+
+
+def test_boards_of_many_equal_spenders(spark):
+    # Made-up sums in several parts: 40 users, equal spends, some missing; one user spends again in a later pane.
+    slide, rows = orders.SLIDE_US, [(u, 0, Decimal(u // 4)) for u in range(40)] * 2 + [(99, 0, None), (3, 5 * orders.SLIDE_US, Decimal(50))]
+    boards = orders.spender_boards(spark.createDataFrame(rows, "user_id long, pane long, spend decimal(18,2)"), 3).collect()
+    found = defaultdict(list)
+    for r in sorted(boards, key=lambda r: r["rank"]):
+        found[round(r.window_start.timestamp() * 1_000_000) // slide].append((r.user_id, r.spend))
+    assert set(found) == set(range(-29, 6))
+    for start, board in found.items():
+        spend = defaultdict(Decimal)
+        for user, pane, amount in rows:
+            if start * slide <= pane < start * slide + orders.WINDOW_US and amount is not None:
+                spend[user] += amount
+        assert board == sorted(spend.items(), key=lambda x: (-x[1], x[0]))[:3]
